@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from weblogs.catalog import LOGS, Log
 from weblogs.operators.assemble import assemble_merged, stage_lines
 from weblogs.operators.requests import usable_requests
+from weblogs.session import shared_folder
 from weblogs.sources import tables
 
 # Columns the load jobs hand back for inspection; the tables they write hold
@@ -65,6 +66,7 @@ def base_table(
     log: Log | str,
     columns: Iterable[str],
     list_modes: dict | None = None,
+    checkpoint: bool = True,
 ) -> DataFrame:
     """The loaded table of a log over all dates, reduced to key, date and ``columns``.
 
@@ -72,8 +74,15 @@ def base_table(
     rows with a date) on these columns and removing duplicates.  Only the
     groups that deliver the columns are typed; the others take part with key
     and date, so keys and dates are exactly those of the full table.
+
+    Reports read the result several times, so by default it is checkpointed
+    to the shared folder once instead of being rebuilt by every branch.
     """
     log = LOGS[log] if isinstance(log, str) else log
     staged = stage_lines(inputs.lines(log.name), inputs.usable_polls(log.name), log)
     rows = assemble_merged(staged, log, list(columns), list_modes=list_modes, distinct=False)
-    return rows.where(F.col("date").isNotNull()).distinct()
+    rows = rows.where(F.col("date").isNotNull()).distinct()
+    if checkpoint:
+        shared_folder(inputs.spark)
+        rows = rows.checkpoint()
+    return rows

@@ -35,7 +35,8 @@ def visit_features(base: DataFrame, label: F.Column, label_known: F.Column | Non
 
 def fit_and_score(examples: DataFrame) -> DataFrame:
     """Train on visits not held out and score every visit with the probability of label 1."""
-    filled = examples.fillna("(none)", subset=CATEGORICAL)
+    # Fitting reads the examples once per indexer and per optimizer round.
+    filled = examples.fillna("(none)", subset=CATEGORICAL).checkpoint()
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
