@@ -4,12 +4,17 @@ The export service delivers each log as vertical column groups that share the
 key.  Reassembly gives, for every key, one wide row per combination of the
 key's distinct versions across groups, and removes exact duplicate rows.
 
-Plan shape.  All data lines of a log are shuffled **once**, by key.  Every
-group is then a filter over that one exchange (Spark reuses it), each group's
-distinct versions are computed inside the key partitioning, and groups are
-attached with left outer sort-merge joins that need no further exchange,
-because every side is already partitioned by the key.  The only other shuffle
-is over orphan rows in the anchored mode, which are few.
+Plan shape.  Each group's data lines are shuffled once, by key (the group
+filter runs below the exchange, so every line crosses the network once; with
+line tables stored by request, dynamic partition pruning also limits each
+group's scan to its own requests).  Each group's distinct versions are
+computed inside that key partitioning, and groups are attached with left
+outer sort-merge joins that need no further exchange, because every side is
+already hash-partitioned by the key.  The key universe adds one shuffle of
+keys alone, and the anchored mode one shuffle of orphan rows, which are few.
+Full outer joins are avoided on purpose: Spark does not keep the key
+partitioning through them, so a chain of them would reshuffle the growing
+wide rows at every step.
 
 Two modes:
 
