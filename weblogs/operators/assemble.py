@@ -36,15 +36,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weblogs.catalog import SPARK_TYPES, Log
-from weblogs.operators.groups import group_lines, line_key, typed_columns, with_fields
+from weblogs.operators.groups import group_requests, line_key, typed_columns, with_fields
+from weblogs.session import shared_folder
 
 
 def stage_lines(lines: DataFrame, requests: DataFrame, log: Log, numbers: Iterable[int] | None = None) -> DataFrame:
     """Data lines with a key, tagged with their group and hash-partitioned by key.
 
-    This is the single shuffle of the assembly; every group reads from it.
+    The request-to-group map is tiny; it is checkpointed once so that the
+    groups read it instead of each re-deriving it from the poll log.
     """
-    data = group_lines(lines, requests, log, numbers).select(
+    shared_folder(lines.sparkSession)
+    req = group_requests(requests, log, numbers).checkpoint()
+    data = lines.where(F.col("line_no") > 0).join(req, "request_id").select(
         line_key().alias(log.key), "group_no", "line"
     )
     return data.where(F.col(log.key).isNotNull()).repartition(log.key)
