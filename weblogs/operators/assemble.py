@@ -114,7 +114,15 @@ def assemble_merged(
 
 
 def assemble_anchored(staged: DataFrame, log: Log, list_mode: str = "split") -> DataFrame:
-    """Anchored reassembly of the whole wide row, in wide column order, without duplicates."""
+    """Anchored reassembly of the whole wide row, in wide column order, without duplicates.
+
+    Anchored rows are already distinct: the anchor's versions carry key and
+    date, and every other group contributes distinct versions of its payload.
+    Orphans (keys a group has but the anchor lacks) are tagged with their
+    group, filled from that group alone, and de-duplicated after the key is
+    dropped, so orphans of one group with equal payloads collapse while
+    orphans of different groups never share a row.
+    """
     anchor_no = log.groups[0].number
     anchor = group_versions(staged, log, anchor_no, list_mode=list_mode)
     others = {g.number: group_versions(staged, log, g.number, with_date=False, list_mode=list_mode)
@@ -123,15 +131,25 @@ def assemble_anchored(staged: DataFrame, log: Log, list_mode: str = "split") ->
     for v in others.values():
         anchored = anchored.join(v, log.key, "left")
     anchored = anchored.select(*log.wide_order)
+    if not others:
+        return anchored
 
     anchor_keys = anchor.select(log.key)
-    orphans = None
+    tagged = None
     for number, v in others.items():
-        own = set(log.group(number).payload_names)
-        rows = v.join(anchor_keys, log.key, "left_anti").select(
-            *[F.col(c) if c in own else _null(log, c, list_mode) for c in log.wide_order]
+        keys = v.select(log.key).join(anchor_keys, log.key, "left_anti").select(
+            log.key, F.lit(number).alias("__group")
         )
-        orphans = rows if orphans is None else orphans.unionByName(rows)
-    if orphans is None:
-        return anchored
-    return anchored.unionByName(orphans.distinct())
+        tagged = keys if tagged is None else tagged.unionByName(keys)
+    orphans = tagged.distinct()
+    for number, v in others.items():
+        v = v.withColumnRenamed(log.key, "__k")
+        cond = (F.col(log.key) == F.col("__k")) & (F.col("__group") == F.lit(number))
+        orphans = orphans.join(v, cond, "left").drop("__k")
+    nulls = {log.key, "date", *log.groups[0].payload_names}
+    schema = log.wide_schema()
+    wide = orphans.selectExpr(*[
+        (f"CAST(NULL AS {schema[c].dataType.simpleString()}) AS `{c}`" if c in nulls else f"`{c}`")
+        for c in log.wide_order
+    ])
+    return anchored.unionByName(wide.distinct())
