@@ -29,6 +29,25 @@ SUMMARY = {
 }
 
 
+def join_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where NULL matches NULL (a missing site is a value of its own).
+
+    Spark plans null-safe equality as ordinary join keys, so this is still a
+    hash-partitioned equi-join.  The key columns come from the left side.
+    """
+    cond = None
+    for k in keys:
+        c = F.col(f"__l.{k}").eqNullSafe(F.col(f"__r.{k}"))
+        cond = c if cond is None else cond & c
+    out = left.alias("__l").join(right.alias("__r"), cond, how)
+    rest = [c for c in right.columns if c not in keys]
+    return out.select(
+        *[F.col(f"__l.{k}").alias(k) for k in keys],
+        *[F.col(f"__l.`{c}`") for c in left.columns if c not in keys],
+        *[F.col(f"__r.`{c}`") for c in rest],
+    )
+
+
 class Inputs:
     """The delivered tables of one input folder."""
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblogs.plans.common import Inputs, base_table
+from weblogs.plans.common import Inputs, base_table, join_keys
 from weblogs.plans.joint_reports import page_transitions
 from weblogs.session import shared_folder
 
@@ -32,13 +32,13 @@ def connected_clients(nodes: DataFrame, links: DataFrame, max_rounds: int = 1000
     links = links.select("counterID", "clientID", "hash").distinct().checkpoint()
     labels = labels.checkpoint()
     for _ in range(max_rounds):
-        by_hash = links.join(labels, ["counterID", "clientID"]).groupBy("counterID", "hash").agg(
+        by_hash = join_keys(links, labels, ["counterID", "clientID"]).groupBy("counterID", "hash").agg(
             F.min("label").alias("label")
         )
-        offered = links.join(by_hash, ["counterID", "hash"]).groupBy("counterID", "clientID").agg(
+        offered = join_keys(links, by_hash, ["counterID", "hash"]).groupBy("counterID", "clientID").agg(
             F.min("label").alias("offered")
         )
-        updated = labels.join(offered, ["counterID", "clientID"], "left").select(
+        updated = join_keys(labels, offered, ["counterID", "clientID"], "left").select(
             "counterID", "clientID",
             F.least("label", F.coalesce("offered", F.col("label"))).alias("label"),
             (F.col("offered") < F.col("label")).alias("changed"),
@@ -61,7 +61,7 @@ def client_identity_graph(spark: SparkSession, folder: str) -> DataFrame:
     )
     comp = connected_clients(nodes, links)
     sizes = comp.groupBy("counterID", "component").agg(F.count(F.lit(1)).alias("size"))
-    return comp.join(sizes, ["counterID", "component"]).select("counterID", "clientID", "component", "size")
+    return join_keys(comp, sizes, ["counterID", "component"]).select("counterID", "clientID", "component", "size")
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 1000) -> DataFrame:
@@ -110,7 +110,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_r
 def page_rank_site_graph(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of each site's pages over the observed page-to-page moves."""
     shared_folder(spark)
-    moves = page_transitions(spark, folder).select(
+    moves = page_transitions(spark, folder).where(F.col("counterID").isNotNull()).select(
         "counterID", F.col("from_path").alias("src"), F.col("to_path").alias("dst"),
         F.col("moves").cast("double").alias("weight"),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weblogs.functions import fields as FX
-from weblogs.plans.common import Inputs, base_table
+from weblogs.plans.common import Inputs, base_table, join_keys
 
 SESSION_GAP_SECONDS = 1800
 
@@ -169,7 +169,7 @@ def sessions(hits: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFra
     edges = edges.withColumn(
         "token", F.last("token", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, 0))
     ).select(*client, "bucket", "token")
-    tagged = local.join(edges, [*client, "bucket"]).withColumn(
+    tagged = join_keys(local, edges, [*client, "bucket"]).withColumn(
         "session",
         F.when(F.col("local") == 0, F.col("token")).otherwise(
             F.struct(F.col("bucket").alias("b"), F.col("local").cast("long").alias("l"))
@@ -218,7 +218,7 @@ def bot_traffic_flags(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("artificial").alias("artificial_share"),
         F.min("headless").alias("always_headless"),
     )
-    out = totals.join(minute, ["counterID", "clientID"], "left").join(daily, ["counterID", "clientID"], "left")
+    out = join_keys(join_keys(totals, minute, ["counterID", "clientID"], "left"), daily, ["counterID", "clientID"], "left")
     reasons = F.array_compact(F.array(
         F.when(F.col("max_hits_per_minute") > 30, F.lit("burst")),
         F.when(F.col("artificial_share") > 0.5, F.lit("artificial")),

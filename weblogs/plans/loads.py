@@ -170,7 +170,7 @@ def ingest(
     usable_lines = lines.join(requests.select("request_id"), "request_id", "left_semi")
     bad = header_mismatches(
         usable_lines.withColumn("source", F.lit(log.name)), latest_requests(inputs.requests)
-    ).limit(5).collect()
+    ).where(F.col("reason") == "mismatch").limit(5).collect()
     if bad:
         listed = ", ".join(f"request {r.request_id} part {r.part_number} ({r.reason})" for r in bad)
         raise HeaderMismatch(f"{log.name} parts with unexpected headers: {listed}")

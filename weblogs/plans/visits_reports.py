@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblogs.catalog import ATTRIBUTION_MODELS
-from weblogs.plans.common import Inputs, base_table
+from weblogs.plans.common import Inputs, base_table, join_keys
 
 MONEY = "decimal(18,2)"
 
@@ -45,7 +45,7 @@ def daily_visit_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("pageViews").alias("avg_page_views"),
     )
     clients = rows.groupBy("counterID", "date").agg(F.count_distinct("clientID").alias("clients"))
-    out = stats.join(clients, ["counterID", "date"])
+    out = join_keys(stats, clients, ["counterID", "date"])
     return out.select(
         "counterID", "date", "visits", "clients", "bounces",
         (F.col("bounces") / F.col("visits")).alias("bounce_rate"),
@@ -106,7 +106,7 @@ def goal_conversions_daily(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("visits"), F.sum("reaches").alias("reaches")
     )
     day_visits = base.groupBy("counterID", "date").agg(F.count_distinct("visitID").alias("day_visits"))
-    return per_goal.join(day_visits, ["counterID", "date"]).select(
+    return join_keys(per_goal, day_visits, ["counterID", "date"]).select(
         "counterID", "date", "goal", "visits", F.col("reaches").cast("long"),
         (F.col("visits") / F.col("day_visits")).alias("conversion_rate"),
     )
@@ -249,7 +249,7 @@ def client_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     money = p.groupBy("counterID", "clientID").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("revenue").cast(MONEY).alias("revenue")
     )
-    out = profile.join(money, ["counterID", "clientID"], "left")
+    out = join_keys(profile, money, ["counterID", "clientID"], "left")
     return out.select(
         "counterID", "clientID", "first_visit", "last_visit", "visits", "page_views",
         F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
@@ -264,7 +264,7 @@ def cohort_retention_weekly(spark: SparkSession, folder: str) -> DataFrame:
         "counterID", "clientID", F.date_trunc("week", "date").cast("date").alias("week")
     ).distinct()
     first = weeks.groupBy("counterID", "clientID").agg(F.min("week").alias("cohort_week"))
-    active = weeks.join(first, ["counterID", "clientID"])
+    active = join_keys(weeks, first, ["counterID", "clientID"])
     offset = (F.datediff("week", "cohort_week") / 7).cast("int")
     return active.groupBy("counterID", "cohort_week", offset.alias("week_offset")).agg(
         F.count(F.lit(1)).alias("clients")
