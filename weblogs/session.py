@@ -11,8 +11,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,3 +41,14 @@ def job_folder(spark: SparkSession, source: str, job: str) -> str:
     source = source.rstrip("/")
     tag = os.path.basename(source) + "-" + hashlib.sha1(source.encode()).hexdigest()[:8]
     return f"{shared_folder(spark)}/weblogs/{tag}/{job}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result once to the shared folder and read it back.
+
+    Later steps then start from the stored rows: nothing is computed twice, and
+    a lost executor costs no more than the step it was in.
+    """
+    path = f"{shared_folder(df.sparkSession)}/weblogs/steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
