@@ -26,6 +26,7 @@ MOST_REPEATED = 50
 KEPT_SHARE = 0.75
 STEPS = 5
 LEAST_GROUP = 200
+PARTS = 32
 #: Median of the chi-squared distribution with five degrees of freedom.
 CHI2_MEDIAN = 4.351
 CUTOFF = 60.0
@@ -80,6 +81,11 @@ def _transformed() -> list[Column]:
             per_word("n_dup_lines", 20), F.col("n_repeat_words") / F.greatest("n_words", F.lit(1))]
 
 
+def _of_group(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """``rows`` with what was found for their group; a group's rows are dealt over ``PARTS`` join keys."""
+    return rows.join(found.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), ["group", "part"])
+
+
 def _estimate(rows: DataFrame) -> DataFrame:
     """Per group: the mean m_i and the Cholesky factor l_i_j of the covariance of x_0, x_1, ..."""
     pairs = [(i, j) for i in range(SIZE) for j in range(i + 1)]
@@ -96,7 +102,7 @@ def _estimate(rows: DataFrame) -> DataFrame:
 
 def _distances(rows: DataFrame, shape: DataFrame) -> DataFrame:
     """``rows`` with their squared Mahalanobis distance from their group's centre."""
-    names, joined = rows.columns, rows.join(shape, "group")
+    names, joined = rows.columns, _of_group(rows, shape)
     for i in range(SIZE):
         rest = F.col(f"x_{i}") - F.col(f"m_{i}")
         for j in range(i):
@@ -137,18 +143,19 @@ def judged(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     groups = sizes.join(of_language, "wide").select("fine", F.when(~small, F.col("fine")).when(
         F.col("all") >= LEAST_GROUP, F.col("wide")).otherwise("all").alias("group"))
     rows = passed.withColumn("fine", fine).join(groups, "fine").select(
-        "doc_id", *stats.columns[3:], "group", *(x.alias(f"x_{i}") for i, x in enumerate(_transformed())))
+        "doc_id", *stats.columns[3:], "group", F.pmod(F.xxhash64("doc_id", "n_words"), F.lit(PARTS)).cast("int").alias("part"),
+        *(x.alias(f"x_{i}") for i, x in enumerate(_transformed())))
     rows = materialize(rows, "transformed-statistics")
 
     shape = _centre_by_medians(rows).checkpoint()
     for _ in range(STEPS):
         near = _distances(rows, shape)
         reach = near.groupBy("group").agg(F.percentile_approx("distance", KEPT_SHARE).alias("reach"))
-        shape = _estimate(near.join(reach, "group").where("distance <= reach")).checkpoint()
+        shape = _estimate(_of_group(near, reach).where("distance <= reach")).checkpoint()
     near = _distances(rows, shape)
     middle = near.groupBy("group").agg(F.percentile_approx("distance", 0.5).alias("middle"))
     scaled = F.col("distance") * CHI2_MEDIAN / F.greatest("middle", F.lit(CHI2_MEDIAN / 4))
-    verdicts = near.join(middle, "group").withColumn("distance", scaled).withColumn("kept", F.col("distance") <= cutoff)
+    verdicts = _of_group(near, middle).withColumn("distance", scaled).withColumn("kept", F.col("distance") <= cutoff)
     names = ["doc_id", *stats.columns[3:], "distance", "kept"]
     rejected = stats.where("base_failed").withColumns({"distance": F.lit(None).cast("double"), "kept": F.lit(False)})
     return verdicts.select(names).union(rejected.select(names))

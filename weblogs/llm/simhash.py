@@ -187,8 +187,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, distance: int
     members = roots.join(distinct.withColumnRenamed("fingerprint", "node"), "node")
     smallest = members.groupBy("component").agg(F.min("first").alias("component_id"))
     named = roots.join(smallest, "component").select(F.col("node").alias("fingerprint"), "component_id")
-    known = distinct.join(named, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first").alias("component_id"))
+    known = materialize(distinct.join(named, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component_id", "first").alias("component_id")), "fingerprint-groups")
     return prints.join(known, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 

@@ -163,17 +163,22 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text around every shared anchor; a stretch that its own text repeats is only named, without its bytes."""
     for batch in batches:
         for doc, key, text, shared in zip(*(batch.column(i) for i in range(4))):
-            text, rows, seen = text.as_py(), [], set()
+            text, key, rows, seen = text.as_py(), key.as_py(), [], set()
             anchors, starts, strings = anchored(text)
             wanted = np.isin(anchors, shared.values.to_numpy())
             for anchor, start, count in zip(*(x[wanted].tolist() for x in (anchors, starts, strings))):
                 stretch = text[start:start + count + LENGTH - 1]
-                rows.append((anchor, start, count, None if stretch in seen else stretch))
-                seen.add(stretch)
+                if stretch not in seen:
+                    seen.add(stretch)
+                    rows.append((anchor, start, count, stretch))
+                elif rows[-1][3] is None and sum(rows[-1][1:3]) == start:
+                    rows[-1] = (*rows[-1][:2], rows[-1][2] + count, None)
+                else:  # needs no comparison, so any task may have it
+                    rows.append((key ^ start, start, count, None))
             columns = list(zip(*rows)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[0], pa.int64()), pa.array([doc.as_py()] * len(rows), pa.int64()),
-                 pa.array([key.as_py()] * len(rows), pa.int64()), pa.array(columns[1], pa.int32()),
+                 pa.array([key] * len(rows), pa.int64()), pa.array(columns[1], pa.int32()),
                  pa.array(columns[2], pa.int32()), pa.array(columns[3], pa.binary())],
                 ["anchor", "doc_id", "text_key", "start", "strings", "stretch"])
 
@@ -183,6 +188,9 @@ class _Shards:
 
     def __init__(self, most_bytes: int):
         self.most_bytes, self.rows, self.size = most_bytes, [], 0
+        #: Stretches of the shard's last anchor, and those that were the same as one of them.
+        self.seen: set[bytes] = set()
+        self.same: list[tuple[int, int, int]] = []
         self.anchor: int | None = None
         #: The strings of earlier shards, while an anchor goes on from one shard to the next.
         self.known: np.ndarray | None = None
@@ -195,10 +203,22 @@ class _Shards:
             yield from self.close()
             if not goes_on:
                 self.known = None
-        self.rows.append(row)
-        self.size += len(row[4])
+        if not goes_on:
+            self.seen.clear()
+        if row[4] in self.seen:
+            self.same.append(row[1:4])
+            self.size += 32
+        else:
+            self.seen.add(row[4])
+            self.rows.append(row)
+            self.size += len(row[4])
 
     def close(self) -> Iterator[pa.RecordBatch]:
+        if self.same:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(zip(*self.same), (pa.int64(), pa.int32(), pa.int32()))],
+                ["text_key", "start", "strings"])
+        self.seen, self.same, self.size = set(), [], 0
         if not self.rows:
             return
         _, keys, starts, counts, texts = zip(*self.rows)
@@ -214,7 +234,7 @@ class _Shards:
             [pa.array(np.array(keys)[row[begin]], pa.int64()),
              pa.array((np.array(starts)[row[begin]] + nth[begin]).astype(np.int32)),
              pa.array(np.diff(np.r_[begin, len(row)]).astype(np.int32))], ["text_key", "start", "strings"])
-        self.rows, self.size = [], 0
+        self.rows = []
 
 
 def _repeated_spans(most_bytes: int):
