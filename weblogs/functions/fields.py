@@ -11,16 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"^ *-?[0-9]+ *$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+INTEGER_PATTERN = r"^ *-?[0-9]+ *\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # One element of a quote-aware list: a single-quoted string with backslash
-# escapes, or unquoted text up to the next comma.
-_QUOTED_ITEM = r"'(?:[^'\\]|\\.)*'"
-_UNQUOTED_ITEM = r"[^,']*"
+# escapes, or unquoted text up to the next comma.  Possessive quantifiers keep
+# matching iterative, so text of any length is safe.
+_QUOTED_ITEM = r"'[^'\\]*+(?:\\.[^'\\]*+)*+'"
+_UNQUOTED_ITEM = r"[^,']*+"
 _ITEM = f"(?:{_QUOTED_ITEM}|{_UNQUOTED_ITEM})"
-QUOTED_LIST_PATTERN = rf"^\[{_ITEM}(?:,{_ITEM})*\]$"
+QUOTED_LIST_PATTERN = rf"^{_ITEM}(?:,{_ITEM})*+\z"
 
 
 # The same conversions as SQL text over an expression ``{x}``; building a wide
@@ -108,7 +109,7 @@ def quoted_list(c: Column | str) -> Column:
     return (
         F.when(c.isNull(), F.lit(None))
         .when(c == "[]", F.array().cast("array<string>"))
-        .when(c.rlike(QUOTED_LIST_PATTERN), unquoted)
+        .when(c.startswith("[") & c.endswith("]") & (F.length(c) > 1) & body.rlike(QUOTED_LIST_PATTERN), unquoted)
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from weblogs.catalog import ATTRIBUTES, ATTRIBUTION_MODELS, LOGS, Group, Log
 from weblogs.functions import fields as FX
-from weblogs.operators.requests import group_of
+from weblogs.operators.requests import group_of, latest_requests
 
 FIELDS = "__fields"
 
@@ -87,13 +87,15 @@ def typed_columns(
 
 
 def group_requests(requests: DataFrame, log: Log, numbers: Iterable[int] | None = None) -> DataFrame:
-    """``request_id, group_no`` of the requests of a log whose field list is one of its groups."""
+    """``request_id, group_no`` of the requests of a log whose field list is one of its groups.
+
+    ``requests`` is the poll log; a request's latest poll names its field list.
+    """
     numbers = list(numbers) if numbers is not None else log.numbers
     return (
-        requests.where(F.col("source") == log.name)
+        latest_requests(requests).where(F.col("source") == log.name)
         .select("request_id", group_of("source", "fields").alias("group_no"))
         .where(F.col("group_no").isin(numbers))
-        .distinct()
     )
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weblogs.operators.components import connected_components
 from weblogs.plans.common import Inputs, base_table, join_keys
 from weblogs.plans.joint_reports import page_transitions
 from weblogs.session import shared_folder
@@ -20,34 +21,21 @@ def _id_order(c: str) -> F.Column:
     return F.struct(F.col(c).try_cast("decimal(20,0)").alias("n"), F.col(c).alias("id"))
 
 
-def connected_clients(nodes: DataFrame, links: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_clients(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Connected components of clients linked through shared user hashes.
 
     ``nodes``: ``counterID, clientID``; ``links``: ``counterID, clientID, hash``.
-    Labels start as each client's own ID and repeatedly take the least label
-    seen through any shared hash, until no label changes.  Returns
-    ``counterID, clientID, component`` where component is the least member.
+    Clients and hashes are the two kinds of nodes of one graph, so a hash that
+    many clients share costs one edge per client.  Returns ``counterID,
+    clientID, component`` where component is the least member.
     """
-    labels = nodes.select("counterID", "clientID", _id_order("clientID").alias("label"))
-    links = links.select("counterID", "clientID", "hash").distinct().checkpoint()
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        by_hash = join_keys(links, labels, ["counterID", "clientID"]).groupBy("counterID", "hash").agg(
-            F.min("label").alias("label")
-        )
-        offered = join_keys(links, by_hash, ["counterID", "hash"]).groupBy("counterID", "clientID").agg(
-            F.min("label").alias("offered")
-        )
-        updated = join_keys(labels, offered, ["counterID", "clientID"], "left").select(
-            "counterID", "clientID",
-            F.least("label", F.coalesce("offered", F.col("label"))).alias("label"),
-            (F.col("offered") < F.col("label")).alias("changed"),
-        ).checkpoint()
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.drop("changed")
-        if not changed:
-            break
-    return labels.select("counterID", "clientID", F.col("label.id").alias("component"))
+    client = F.struct("counterID", F.lit(False).alias("is_hash"), _id_order("clientID").alias("id"))
+    user = F.struct("counterID", F.lit(True).alias("is_hash"), _id_order("hash").alias("id"))
+    found = connected_components(links.select(client.alias("a"), user.alias("b"))).where("NOT node.is_hash")
+    named = found.select(F.col("node.counterID").alias("counterID"), F.col("node.id.id").alias("clientID"),
+                         F.col("component.id.id").alias("component"))
+    return join_keys(nodes.select("counterID", "clientID"), named, ["counterID", "clientID"], "left").select(
+        "counterID", "clientID", F.coalesce("component", "clientID").alias("component"))
 
 
 def client_identity_graph(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +52,7 @@ def client_identity_graph(spark: SparkSession, folder: str) -> DataFrame:
     return join_keys(comp, sizes, ["counterID", "component"]).select("counterID", "clientID", "component", "size")
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 1000) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """PageRank per site over weighted directed edges ``counterID, src, dst, weight``.
 
     r(v) = (1-d)/N + d (sum over u->v of r(u) w(u,v)/W(u) + D/N), where D is
@@ -85,7 +73,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_r
         "counterID", "path", "n", F.coalesce("has_out", F.lit(False)).alias("has_out")
     ).checkpoint()
     ranks = nodes.select("counterID", "path", "n", "has_out", (F.lit(1.0) / F.col("n")).alias("rank")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         contrib = edges.join(ranks.select("counterID", F.col("path").alias("src"), "rank"), ["counterID", "src"])
         contrib = contrib.groupBy("counterID", F.col("dst").alias("path")).agg(
             F.sum(F.col("rank") * F.col("share")).alias("inflow")

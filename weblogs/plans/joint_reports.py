@@ -63,7 +63,7 @@ def visit_hit_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Each visit checked against the hits log: listed ids found and page views found."""
     inputs = Inputs(spark, folder)
     hits = _hits(inputs, ["isPageView"]).groupBy("watchID").agg(
-        F.max((F.col("isPageView") == 1).cast("int")).alias("pv")
+        F.coalesce(F.max((F.col("isPageView") == 1).cast("int")), F.lit(0)).alias("pv")
     )
     visits = _visits(inputs, ["counterID", "watchIDs", "pageViews"])
     facts = visits.groupBy("visitID").agg(
@@ -185,7 +185,8 @@ def sessionize_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions rebuilt from hits by a 30-minute inactivity rule."""
     base = _hits(Inputs(spark, folder), ["counterID", "clientID", "dateTime", "isPageView"])
     per_hit = base.groupBy("counterID", "clientID", "watchID").agg(
-        F.min("dateTime").alias("ts"), F.max((F.col("isPageView") == 1).cast("int")).alias("pv")
+        F.min("dateTime").alias("ts"),
+        F.coalesce(F.max((F.col("isPageView") == 1).cast("int")), F.lit(0)).alias("pv"),
     )
     per_hit = per_hit.where(
         F.col("ts").isNotNull() & F.col("clientID").isNotNull() & F.col("counterID").isNotNull()

@@ -9,8 +9,9 @@ read back from storage, so the returned frame never recomputes the load.
 from __future__ import annotations
 
 import datetime as dt
+from os.path import dirname
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +20,7 @@ from weblogs.operators.assemble import assemble_anchored, assemble_merged, stage
 from weblogs.operators.groups import load_attribution, load_group
 from weblogs.operators.requests import header_mismatches, latest_requests, usable_requests
 from weblogs.plans.common import SUMMARY, Inputs
-from weblogs.session import job_folder
+from weblogs.session import job_folder, materialize
 from weblogs.sinks.orc import append_days, overwrite_days, read_days, replace_days
 
 # ---------------------------------------------------------------------------
@@ -141,8 +142,8 @@ def ingest(
     inputs: Inputs,
     log: Log | str,
     table: str,
-    start: dt.date | str,
-    end: dt.date | str,
+    start: dt.date | str | None,
+    end: dt.date | str | None,
     skipped_table: str | None = None,
 ) -> DataFrame:
     """Load the days ``start`` to ``end`` of a log into a date-partitioned table.
@@ -152,11 +153,12 @@ def ingest(
     reason.  A part whose header does not match its request's field list stops
     the load before anything is written.  Groups are matched on the key, each
     day that has rows replaces that day of ``table``, and other days keep
-    their files, so a rerun changes nothing.  Returns the rows of the loaded
-    days as stored.
+    their files, so a rerun changes nothing.  Without ``start`` or ``end`` the
+    range is open on that side.  Returns the loaded rows as stored.
     """
     log = LOGS[log] if isinstance(log, str) else log
-    start, end = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
+    start = dt.date.fromisoformat(str(start or dt.date.min))
+    end = dt.date.fromisoformat(str(end or dt.date.max))
     lines = inputs.lines(log.name)
     # The request list is small; checkpointing it keeps the byte counts over
     # all lines from being computed again by every step that filters on it.
@@ -170,10 +172,11 @@ def ingest(
     usable_lines = lines.join(requests.select("request_id"), "request_id", "left_semi")
     bad = header_mismatches(
         usable_lines.withColumn("source", F.lit(log.name)), latest_requests(inputs.requests)
-    ).where(F.col("reason") == "mismatch").limit(5).collect()
-    if bad:
-        listed = ", ".join(f"request {r.request_id} part {r.part_number} ({r.reason})" for r in bad)
-        raise HeaderMismatch(f"{log.name} parts with unexpected headers: {listed}")
+    ).where(F.col("reason") == "mismatch")
+    bad = materialize(bad, "header-mismatches")
+    count = bad.count()
+    if count:
+        raise HeaderMismatch(f"{count} {log.name} parts with unexpected headers, listed in {dirname(bad.inputFiles()[0])}")
 
     polls = inputs.requests.join(requests.select("request_id"), "request_id", "left_semi")
     staged = stage_lines(lines, polls, log)
@@ -185,8 +188,9 @@ def ingest(
     keys = staged.where(in_range.between(F.lit(start), F.lit(end))).select(log.key).distinct()
     wide = assemble_merged(staged, log, distinct=False, keys=keys)
     wide = wide.where(F.col("date").between(F.lit(start), F.lit(end))).distinct()
-    replace_days(wide.select(*log.wide_order), table)
-    return read_days(spark, table, log.wide_schema()).where(F.col("date").between(F.lit(start), F.lit(end)))
+    loaded = Observation()
+    replace_days(wide.select(*log.wide_order).observe(loaded, F.collect_set("date").alias("days")), table)
+    return read_days(spark, table, log.wide_schema()).where(F.col("date").isin(list(loaded.get["days"])))
 
 
 def _ingest_job(spark: SparkSession, folder: str, log: Log, start, end) -> DataFrame:
@@ -196,9 +200,7 @@ def _ingest_job(spark: SparkSession, folder: str, log: Log, start, end) -> DataF
     return ingest(spark, inputs, log, table, start, end, skipped).select(*SUMMARY[log.name])
 
 
-# Days the delivered exports cover, and the day a scheduled run settles.
-DEFAULT_START = dt.date(2024, 3, 4)
-DEFAULT_END = dt.date(2024, 3, 24)
+# The day a scheduled run settles.
 DEFAULT_AS_OF = dt.date(2024, 3, 20)
 DEFAULT_LAG_DAYS = 4
 
@@ -208,13 +210,13 @@ def settled_day(as_of: dt.date | str, lag_days: int = DEFAULT_LAG_DAYS) -> dt.da
     return dt.date.fromisoformat(str(as_of)) - dt.timedelta(days=lag_days)
 
 
-def ingest_hits_date_range(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """One-off load of the hits days ``start`` to ``end`` into the daily hits table."""
+def ingest_hits_date_range(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """One-off load of the hits days ``start`` to ``end``, or all there are, into the daily hits table."""
     return _ingest_job(spark, folder, HITS, start, end)
 
 
-def ingest_visits_date_range(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """One-off load of the visits days ``start`` to ``end`` into the daily visits table."""
+def ingest_visits_date_range(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """One-off load of the visits days ``start`` to ``end``, or all there are, into the daily visits table."""
     return _ingest_job(spark, folder, VISITS, start, end)
 
 
@@ -244,8 +246,9 @@ def append_day(spark: SparkSession, inputs: Inputs, log: Log | str, table: str,
     """
     log = LOGS[log] if isinstance(log, str) else log
     day = dt.date.fromisoformat(str(day))
-    req = inputs.requests.where(F.lit(day).between(F.col("date1"), F.col("date2")))
-    staged = stage_lines(inputs.lines(log.name), req, log)
+    wanted = latest_requests(inputs.requests).where(F.lit(day).between(F.col("date1"), F.col("date2")))
+    polls = inputs.requests.join(wanted.select("request_id"), "request_id", "left_semi")
+    staged = stage_lines(inputs.lines(log.name), polls, log)
     wide = assemble_anchored(staged, log).select(*log.wide_order).checkpoint()
     append_days(wide, table)
     return wide

@@ -112,12 +112,17 @@ def goal_conversions_daily(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def missing_as_empty(base: DataFrame, *lists: str) -> DataFrame:
+    """A missing list as an empty one, so that zipping it keeps the lists beside it."""
+    return base.withColumns({c: F.coalesce(c, F.array().cast("array<string>")) for c in lists})
+
+
 def purchases(base: DataFrame, *keys: str) -> DataFrame:
     """Purchases of visit rows: (purchaseID, revenue, currency) triples at one list position.
 
     Revenue text is a decimal; empty or invalid counts as 0.
     """
-    triples = base.select(
+    triples = missing_as_empty(base, "purchaseRevenue", "purchaseCurrency").select(
         "visitID", *keys,
         F.posexplode(F.arrays_zip("purchaseID", "purchaseRevenue", "purchaseCurrency")).alias("pos", "p"),
     )
@@ -145,7 +150,7 @@ def product_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Units and revenue per product from the aligned product lists of purchasing visits."""
     cols = ["counterID", "purchaseID", "productsID", "productsName", "productsPrice", "productsQuantity"]
     base = visits_base(spark, folder, cols, quoted=cols[1:])
-    buying = base.where(F.exists("purchaseID", lambda x: x != ""))
+    buying = missing_as_empty(base.where(F.exists("purchaseID", lambda x: x != "")), *cols[2:])
     lines = buying.select(
         "visitID", "counterID",
         F.posexplode(F.arrays_zip("productsID", "productsName", "productsPrice", "productsQuantity")).alias("pos", "p"),
@@ -170,7 +175,7 @@ def product_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Visits that viewed, added and bought each product, per site."""
     cols = ["counterID", "eventsProductID", "eventsProductType", "productsID", "purchaseID"]
     base = visits_base(spark, folder, cols, quoted=cols[1:])
-    events = base.select(
+    events = missing_as_empty(base, "eventsProductID", "eventsProductType").select(
         "counterID", "visitID",
         F.explode(F.arrays_zip("eventsProductID", "eventsProductType")).alias("e"),
     ).select("counterID", "visitID", F.col("e.eventsProductID").alias("product_id"),

@@ -28,6 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="weblogs-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(folder)
+    path = sc._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(sc._jsc.hadoopConfiguration()).mkdirs(path)
     return folder.rstrip("/")
 
 

@@ -8,6 +8,7 @@ reload of a day is idempotent and other days are never touched.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MAX_ROWS_PER_FILE = 150_000
@@ -33,9 +34,11 @@ def replace_days(
 ) -> None:
     """Replace the days present in ``df``; days without rows keep their files.
 
-    Rows without a date have no day to replace and are refused.
+    A row without a date has no day to replace, so it fails the write before
+    anything is swapped.
     """
-    df = df.where(df[partition_by].isNotNull())
+    dated = F.assert_true(F.col(partition_by).isNotNull(), F.lit(f"row without {partition_by}: no day to replace"))
+    df = df.where(dated.isNull())
     (
         _writer(df, partition_by, max_rows, rebalance)
         .mode("overwrite")

@@ -46,18 +46,19 @@ def _request_folders(spark: SparkSession, folder: str) -> list[str]:
     return out
 
 
-def read_parts(spark: SparkSession, folder: str) -> DataFrame:
+def read_parts(spark: SparkSession, folder: str, headers: bool = False) -> DataFrame:
     """All data lines of every part file under ``folder``, one folder per request.
 
     Returns ``request_id, part_number, line_no, line`` with ``line_no`` the
     position of the line in its file; the first line of every file is its
-    header and never becomes a row.  Duplicates across parts stay.  An empty
-    request folder is an error.
+    header, returned as line 0 only with ``headers``.  Lines end at newlines alone,
+    so a carriage return stays in its field.  Duplicates across parts stay.  An
+    empty request folder is an error.
     """
     folders = _request_folders(spark, folder)
     if not folders:
         raise EmptyExport(f"no export folders under {folder}")
-    raw = spark.read.text([f"{f}/*.txt" for f in folders]).select(
+    raw = spark.read.text([f"{f}/*.txt" for f in folders], lineSep="\n").select(
         "value",
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -72,7 +73,7 @@ def read_parts(spark: SparkSession, folder: str) -> DataFrame:
         (F.row_number().over(w) - 1).cast("int").alias("line_no"),
         F.col("value").alias("line"),
     )
-    return numbered.where(F.col("line_no") > 0)
+    return numbered if headers else numbered.where(F.col("line_no") > 0)
 
 
 def part_url(base_url: str, counter_id: int, request_id: int, part_number: int) -> str:

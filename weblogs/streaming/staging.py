@@ -94,9 +94,10 @@ def dedupe_lines(
 ) -> DataFrame:
     """Emit each delivered line once, however often its part was delivered.
 
-    A line is identified by log, counter, request, part, position and text;
-    the first arrival is appended to ``table`` and later copies are dropped
-    by the stream's de-duplication state.
+    A line is identified by log, counter, request, part, position and the
+    digest of its text; the first arrival is appended to ``table`` and later
+    copies are dropped by the stream's de-duplication state, which never holds
+    the texts themselves.
     """
     tagged = [s.withColumn("source", F.lit(name)) for name, s in streams.items()]
     lines = tagged[0]
@@ -104,7 +105,7 @@ def dedupe_lines(
         lines = lines.unionByName(s)
     ident = ["source", "counter_id", "request_id", "part_number", "line_no", "line"]
     query = (
-        lines.select(*ident).dropDuplicates(ident)
+        lines.select(*ident, F.sha2("line", 256).alias("digest")).dropDuplicates([*ident[:-1], "digest"]).drop("digest")
         .writeStream.format("parquet").partitionBy("source")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
