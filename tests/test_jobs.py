@@ -76,3 +76,26 @@ def test_stream_counts_equal_batch_distinct_counts(spark, small_dir, tmp_path):
         F.count_distinct("watchID").alias("hits")
     )
     assert bag(got) == bag(expected.select("counterID", "date", "hits"))
+
+
+def test_reload_returns_only_its_own_days(spark, small_dir, tmp_path):
+    """Days of the range that hold rows of earlier loads, but none of this one, are neither returned nor touched."""
+    from weblogs.plans.common import Inputs
+    from weblogs.plans.loads import ingest
+
+    inputs, table = Inputs(spark, small_dir), str(tmp_path / "hits")
+    everything = ingest(spark, inputs, "hits", table, None, None)
+    days = sorted(r.date for r in everything.select("date").distinct().collect())
+    assert ingest(spark, inputs, "hits", table, days[-1] + (days[-1] - days[0]), None).count() == 0
+    again = ingest(spark, inputs, "hits", table, days[0], days[0])
+    assert {r.date for r in again.select("date").distinct().collect()} == {days[0]}
+    assert spark.read.orc(table).count() == everything.count()
+
+
+def test_models_rank_held_out_visits(spark, data_dir):
+    from weblogs.plans import models
+
+    rows = [r for r in models.bounce_model(spark, data_dir).collect() if r.held_out]
+    good, bad = ([r.score for r in rows if r.label == label] for label in (1, 0))
+    auc = sum((a > b) + 0.5 * (a == b) for a in good for b in bad) / (len(good) * len(bad))
+    assert auc > 0.7

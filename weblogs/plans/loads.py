@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from os.path import dirname
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -154,11 +154,10 @@ def ingest(
     the load before anything is written.  Groups are matched on the key, each
     day that has rows replaces that day of ``table``, and other days keep
     their files, so a rerun changes nothing.  Without ``start`` or ``end`` the
-    range is open on that side.  Returns the loaded rows as stored.
+    range is open on that side.  Returns the loaded rows.
     """
     log = LOGS[log] if isinstance(log, str) else log
-    start = dt.date.fromisoformat(str(start or dt.date.min))
-    end = dt.date.fromisoformat(str(end or dt.date.max))
+    first, last = (F.lit(str(day)).cast("date") for day in (start or "0001-01-01", end or "9999-12-31"))
     lines = inputs.lines(log.name)
     # The request list is small; checkpointing it keeps the byte counts over
     # all lines from being computed again by every step that filters on it.
@@ -185,12 +184,13 @@ def ingest(
     in_range = F.expr("CASE WHEN substring_index(substring_index(line, '\t', 2), '\t', -1) "
                       "RLIKE r'^[0-9]{4}-[0-9]{2}-[0-9]{2}$' THEN try_cast(substring_index("
                       "substring_index(line, '\t', 2), '\t', -1) AS DATE) END")
-    keys = staged.where(in_range.between(F.lit(start), F.lit(end))).select(log.key).distinct()
+    keys = staged.where(in_range.between(first, last)).select(log.key).distinct()
     wide = assemble_merged(staged, log, distinct=False, keys=keys)
-    wide = wide.where(F.col("date").between(F.lit(start), F.lit(end))).distinct()
-    loaded = Observation()
-    replace_days(wide.select(*log.wide_order).observe(loaded, F.collect_set("date").alias("days")), table)
-    return read_days(spark, table, log.wide_schema()).where(F.col("date").isin(list(loaded.get["days"])))
+    wide = wide.where(F.col("date").between(first, last)).distinct()
+    # Stored once: days of the range that this load has no rows for may hold rows of earlier loads.
+    loaded = materialize(wide.select(*log.wide_order), f"loaded-{log.name}")
+    replace_days(loaded, table)
+    return loaded
 
 
 def _ingest_job(spark: SparkSession, folder: str, log: Log, start, end) -> DataFrame:
