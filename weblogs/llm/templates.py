@@ -19,15 +19,16 @@ from pyspark.sql import functions as F
 from weblogs.session import materialize
 
 VARIABLE = "<*>"
-WITH_DIGITS = r"(?<!\S)[^\s\d]*+\d\S*"
+WITH_DIGITS = r"(?<![^ ])[^ \d]*+\d[^ ]*"
 DEPTH = 3
 LEAST_DOCUMENTS = 20
 LEAST_CONSTANT = 0.5
 
 
 def _masked(line: Column) -> Column:
-    """A line's tokens, separated by single spaces, those with digits as variables."""
-    return F.trim(F.regexp_replace(F.regexp_replace(line, WITH_DIGITS, VARIABLE), r"\s+", " "))
+    """A line with its tokens as they are between spaces, but those with digits as variables."""
+    line = F.trim(line)
+    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, WITH_DIGITS, VARIABLE)).otherwise(line)
 
 
 def _leaf(masked: Column) -> Column:
@@ -42,8 +43,9 @@ def recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, lea
 
     At least the share ``least_constant`` of a template's tokens must be constant.
     """
-    lines = docs.select(F.explode(F.array_distinct(F.split("text", "\n"))).alias("raw")).select(
-        _masked(F.col("raw")).alias("masked")).where("masked != ''").withColumn("leaf", _leaf(F.col("masked")))
+    lines = docs.select(F.explode(F.array_distinct(F.split("text", "\n"))).alias("raw")).where(
+        "trim(raw) != ''").select(_masked(F.col("raw")).alias("masked")).withColumn(
+        "leaf", _leaf(F.col("masked")))
     leaves = materialize(lines.groupBy("leaf").agg(F.count("*").alias("n")).where(
         F.col("n") >= least_documents).select("leaf"), "recurring-leaves")
     distinct = lines.join(leaves, "leaf", "left_semi").groupBy("leaf", "masked").agg(F.count("*").alias("documents"))
