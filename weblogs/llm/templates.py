@@ -33,7 +33,7 @@ def _masked(line: Column) -> Column:
 
 def _leaf(masked: Column) -> Column:
     """Where the tree puts a masked line: its number of tokens and its first ones."""
-    tokens = F.length(masked) - F.length(F.translate(masked, " ", ""))
+    tokens = F.length(masked) - F.length(F.replace(masked, F.lit(" "), F.lit("")))
     return F.xxhash64(tokens, F.substring_index(masked, " ", DEPTH))
 
 
