@@ -78,7 +78,8 @@ def without_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUME
     dropped = materialize(found.distinct().groupBy("doc").agg(F.collect_list("line").alias("dropped")), "dropped-lines")
 
     names = [c for c in docs.columns if c != "n_dropped"]
-    rows = docs.select(F.struct(*names).alias("row"), key.alias("doc")).join(dropped, "doc", "left")
+    # One row per affected document has no size bound, so it is never broadcast.
+    rows = docs.select(F.struct(*names).alias("row"), key.alias("doc")).join(dropped.hint("merge"), "doc", "left")
     lines = F.split("row.text", "\n")
     kept = F.filter(lines, lambda line: ~F.array_contains("dropped", F.xxhash64(line)))
     some = F.col("dropped").isNotNull()
