@@ -2,8 +2,13 @@
 
 import datetime as dt
 
-from weblogs.catalog import HITS
+import pytest
+
+from weblogs.catalog import HITS, LOGS
+from weblogs.operators import assemble
 from weblogs.operators.assemble import assemble_anchored, assemble_merged, stage_lines
+from weblogs.plans.common import Inputs
+from weblogs.session import materialize
 
 DAY = "2024-03-10"
 # Which payload column carries the test value in each group.
@@ -76,15 +81,37 @@ def test_empty_key_lines_never_become_rows(spark):
     assert [r.watchID for r in assemble_merged(staged, HITS).collect()] == ["7"]
 
 
-def _key_exchanges(plan: str):
-    lines = [l for l in plan.split("\n") if "Exchange hashpartitioning(watchID" in l]
-    return [l for l in lines if "REPARTITION_BY_COL" in l], [l for l in lines if "REPARTITION_BY_COL" not in l]
-
-
-def test_joins_and_distinct_add_no_exchange_on_the_key(spark):
+def test_one_scan_and_one_exchange_for_all_groups(spark):
     out = assemble_merged(deliver(spark, FIXTURE), HITS)
-    planned, added = _key_exchanges(out._jdf.queryExecution().executedPlan().toString())
-    # Each group's lines are shuffled once by key, plus the key universe; the
-    # left joins and the final distinct reuse that partitioning.
-    assert len(planned) == len(HITS.groups) + 1
-    assert added == []
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    assert plan.count("Exchange hashpartitioning(watchID") == plan.count("Exchange") == 1
+
+
+def test_a_few_columns_keep_every_key(spark):
+    out = assemble_merged(deliver(spark, FIXTURE), HITS, ["title"])
+    assert {(r.watchID, r.title) for r in out.collect()} == {
+        ("1", "a1"), ("2", "a2"), ("3", "a3"), ("8", None), ("9", None)
+    }
+
+
+@pytest.mark.parametrize("many", [0, 2])
+def test_keys_of_many_lines_give_the_same_rows(spark, monkeypatch, many):
+    staged = deliver(spark, FIXTURE)
+    merged, anchored = rows(assemble_merged(staged, HITS)), rows(assemble_anchored(staged, HITS))
+    monkeypatch.setattr(assemble, "MANY_LINES", many)
+    assert rows(assemble_merged(staged, HITS)) == merged
+    assert rows(assemble_anchored(staged, HITS)) == anchored
+
+
+@pytest.mark.parametrize("log", LOGS.values(), ids=LOGS)
+def test_joins_and_collected_versions_agree_on_delivered_lines(spark, small_dir, monkeypatch, log):
+    inputs = Inputs(spark, small_dir)
+    staged = assemble.stage_lines(inputs.lines(log.name), inputs.requests, log)
+    for mode in (assemble_merged, assemble_anchored):
+        monkeypatch.setattr(assemble, "MANY_LINES", 10_000)
+        collected = materialize(mode(staged, log), "collected")
+        monkeypatch.setattr(assemble, "MANY_LINES", 0)
+        joined = materialize(mode(staged, log), "joined")
+        assert collected.count() == joined.count() > 0
+        assert collected.exceptAll(joined).isEmpty()

@@ -4,17 +4,15 @@ The export service delivers each log as vertical column groups that share the
 key.  Reassembly gives, for every key, one wide row per combination of the
 key's distinct versions across groups, and removes exact duplicate rows.
 
-Plan shape.  Each group's data lines are shuffled once, by key (the group
-filter runs below the exchange, so every line crosses the network once; with
-line tables stored by request, dynamic partition pruning also limits each
-group's scan to its own requests).  Each group's distinct versions are
-computed inside that key partitioning, and groups are attached with left
-outer sort-merge joins that need no further exchange, because every side is
-already hash-partitioned by the key.  The key universe adds one shuffle of
-keys alone, and the anchored mode one shuffle of orphan rows, which are few.
-Full outer joins are avoided on purpose: Spark does not keep the key
-partitioning through them, so a chain of them would reshuffle the growing
-wide rows at every step.
+Plan shape.  The line table is read once: its data lines, tagged with their
+group, are stored (:func:`stage_lines`).  Reassembly reads them once more, cuts
+every line down to the fields asked for, and shuffles them once, by key.  One
+aggregate collects each key's distinct versions, which are then combined and
+typed without any further exchange.
+
+Collecting is safe because a key has few versions.  Keys with more than
+``MANY_LINES`` lines, if there are any, are reassembled by sort-merge joins of
+their groups instead, which spill to disk and hold no key in memory.
 
 Two modes:
 
@@ -35,23 +33,20 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weblogs.catalog import SPARK_TYPES, Log
-from weblogs.operators.groups import group_requests, line_key, typed_columns, with_fields
-from weblogs.session import shared_folder
+from weblogs.catalog import Log
+from weblogs.operators.groups import field_sql, group_requests, line_key, typed_columns, typed_field, with_fields
+from weblogs.session import materialize
 
+MANY_LINES = 10_000
 
-def stage_lines(lines: DataFrame, requests: DataFrame, log: Log, numbers: Iterable[int] | None = None) -> DataFrame:
-    """Data lines with a key, tagged with their group and hash-partitioned by key.
 
-    The request-to-group map is tiny; it is checkpointed once so that the
-    groups read it instead of each re-deriving it from the poll log.
-    """
-    shared_folder(lines.sparkSession)
-    req = group_requests(requests, log, numbers).checkpoint()
+def stage_lines(lines: DataFrame, requests: DataFrame, log: Log, numbers: Iterable[int] | None = None) -> DataFrame:
+    """Data lines with a key, tagged with their group; stored, so that the line table is read once."""
+    req = group_requests(requests, log, numbers)
     data = lines.where(F.col("line_no") > 0).join(req, "request_id").select(
         line_key().alias(log.key), "group_no", "line"
     )
-    return data.where(F.col(log.key).isNotNull()).repartition(log.key)
+    return materialize(data.where(F.col(log.key).isNotNull()), f"staged-{log.name}")
 
 
 def group_versions(
@@ -63,11 +58,7 @@ def group_versions(
     list_mode: str = "split",
     list_modes: dict | None = None,
 ) -> DataFrame:
-    """Distinct versions of one group: key, optionally date, and the chosen payload.
-
-    The distinct runs inside the key partitioning of ``staged`` and adds no
-    exchange.
-    """
+    """Distinct versions of one group: key, optionally date, and the chosen payload."""
     group = log.group(number)
     names = list(group.payload_names if payload is None else payload)
     wanted = [log.key, *(["date"] if with_date else []), *names]
@@ -76,10 +67,46 @@ def group_versions(
     return typed.select(*wanted).distinct()
 
 
-def _null(log: Log, name: str, list_mode: str) -> Column:
-    typ = log.types[name]
-    spark_type = SPARK_TYPES["string"] if (typ == "list" and list_mode == "raw") else SPARK_TYPES[typ]
-    return F.lit(None).cast(spark_type).alias(name)
+def _versions_by_key(staged: DataFrame, log: Log, names: dict[int, list[str]], within: Column | None = None) -> DataFrame:
+    """One row per key: ``versions``, its distinct ``(group_no, texts)``, with the texts of the group's ``names``.
+
+    ``within`` keeps the keys for which it holds on some line.
+    """
+    cases = []
+    for number, wanted in names.items():
+        places = [log.group(number).names.index(name) for name in wanted]
+        cases.append(f"WHEN {number} THEN array({', '.join(map(field_sql, places))})")
+    version = F.struct("group_no", F.expr(f"CASE group_no {' '.join(cases)} END").alias("texts"))
+    found = with_fields(staged).groupBy(log.key).agg(
+        F.collect_set(version).alias("versions"), F.max(F.lit(True) if within is None else within).alias("__within")
+    )
+    return (found if within is None else found.where("__within")).drop("__within")
+
+
+def _combined(by_key: DataFrame, log: Log, names: dict[int, list[str]]) -> DataFrame:
+    """One row per key and combination of its versions; column ``__N`` has the texts of group N, or NULL."""
+    out = by_key.select(log.key, *[
+        F.expr(f"transform(filter(versions, v -> v.group_no = {n}), v -> v.texts)").alias(f"__{n}") for n in names
+    ])
+    for n in names:
+        rest = [c for c in out.columns if c != f"__{n}"]
+        out = out.select(*rest, F.explode_outer(f"__{n}").alias(f"__{n}"))
+    return out
+
+
+def _typed(
+    log: Log, number: int, wanted: list[str], texts: str, list_mode: str = "split", list_modes: dict | None = None
+) -> dict[str, Column]:
+    """The ``wanted`` columns of a group, typed, from the array column ``texts`` that holds them in this order."""
+    types = dict(log.group(number).columns)
+    return {
+        name: typed_field(i, types[name], (list_modes or {}).get(name, list_mode), texts).alias(name)
+        for i, name in enumerate(wanted)
+    }
+
+
+def _keys_of_many_lines(staged: DataFrame, log: Log) -> DataFrame:
+    return staged.groupBy(log.key).count().where(F.col("count") > MANY_LINES).select(log.key)
 
 
 def assemble_merged(
@@ -89,19 +116,37 @@ def assemble_merged(
     list_mode: str = "split",
     list_modes: dict | None = None,
     distinct: bool = True,
-    keys: DataFrame | None = None,
+    within: Column | None = None,
 ) -> DataFrame:
     """Merged reassembly; returns key, date and ``columns`` (default: the whole wide row).
 
     Every group still takes part with its key and date, so the key universe
     and the date rule are exact even when ``columns`` needs only some groups.
-    ``keys`` restricts the result to some keys; it must be distinct keys
-    derived from ``staged`` so that it shares its partitioning.
+    ``within``, a condition on the staged lines, restricts the result to keys
+    with a line that meets it.
     """
     columns = [c for c in (log.wide_order if columns is None else columns) if c not in (log.key, "date")]
-    if keys is None:
-        keys = staged.select(log.key).distinct()
-    out = keys
+    many = _keys_of_many_lines(staged, log)
+    joined = None
+    if not many.isEmpty():
+        joined = _merged_by_joins(staged.join(many, log.key, "left_semi"), log, columns, list_mode, list_modes, within)
+        staged = staged.join(many, log.key, "left_anti")
+
+    names = {g.number: ["date", *[c for c in g.payload_names if c in columns]] for g in log.groups}
+    typed = {n: _typed(log, n, wanted, f"__{n}", list_mode, list_modes) for n, wanted in names.items()}
+    dates = [cols.pop("date") for cols in typed.values()]
+    payload = {name: col for cols in typed.values() for name, col in cols.items()}
+    rows = _combined(_versions_by_key(staged, log, names, within), log, names)
+    out = rows.select(log.key, F.coalesce(*dates).alias("date"), *[payload[c] for c in columns])
+    out = out if joined is None else out.unionByName(joined)
+    return out.distinct() if distinct else out
+
+
+def _merged_by_joins(
+    staged: DataFrame, log: Log, columns: list[str], list_mode: str, list_modes: dict | None, within: Column | None
+) -> DataFrame:
+    """Merged reassembly without collecting a key's versions."""
+    out = (staged if within is None else staged.where(within)).select(log.key).distinct()
     dates = []
     for g in log.groups:
         payload = [c for c in g.payload_names if c in columns]
@@ -109,47 +154,50 @@ def assemble_merged(
         v = v.withColumnRenamed("date", f"__date{g.number}")
         dates.append(F.col(f"__date{g.number}"))
         out = out.join(v, log.key, "left")
-    out = out.select(F.col(log.key), F.coalesce(*dates).alias("date"), *[F.col(c) for c in columns])
-    return out.distinct() if distinct else out
+    return out.select(F.col(log.key), F.coalesce(*dates).alias("date"), *[F.col(c) for c in columns])
 
 
 def assemble_anchored(staged: DataFrame, log: Log, list_mode: str = "split") -> DataFrame:
     """Anchored reassembly of the whole wide row, in wide column order, without duplicates.
 
-    Anchored rows are already distinct: the anchor's versions carry key and
-    date, and every other group contributes distinct versions of its payload.
-    Orphans (keys a group has but the anchor lacks) are tagged with their
-    group, filled from that group alone, and de-duplicated after the key is
-    dropped, so orphans of one group with equal payloads collapse while
-    orphans of different groups never share a row.
+    Orphans (keys a group has but the anchor lacks) are filled from their
+    group alone and de-duplicated after the key is dropped, so orphans of one
+    group with equal payloads collapse while orphans of different groups never
+    share a row.
     """
-    anchor_no = log.groups[0].number
-    anchor = group_versions(staged, log, anchor_no, list_mode=list_mode)
-    others = {g.number: group_versions(staged, log, g.number, with_date=False, list_mode=list_mode)
-              for g in log.groups[1:]}
-    anchored = anchor
-    for v in others.values():
+    many = _keys_of_many_lines(staged, log)
+    joined = None
+    if not many.isEmpty():
+        joined = _anchored_by_joins(staged.join(many, log.key, "left_semi"), log, list_mode)
+        staged = staged.join(many, log.key, "left_anti")
+
+    first = log.groups[0].number
+    names = {g.number: [*(["date"] if g.number == first else []), *g.payload_names] for g in log.groups}
+    by_key = _versions_by_key(staged, log, names)
+    has_anchor = F.expr(f"exists(versions, v -> v.group_no = {first})")
+    typed = {name: col for n, wanted in names.items() for name, col in _typed(log, n, wanted, f"__{n}", list_mode).items()}
+    rows = _combined(by_key.where(has_anchor), log, names)
+    anchored = rows.select(*[typed.get(c, F.col(c)) for c in log.wide_order])
+
+    alone = by_key.where(~has_anchor).select(F.explode("versions").alias("v")).select("v.group_no", "v.texts")
+    filled = {
+        name: F.when(F.col("group_no") == n, col).alias(name)
+        for n, wanted in names.items() for name, col in _typed(log, n, wanted, "texts", list_mode).items()
+    }
+    orphans = alone.select(*[filled.get(c, F.lit(None).cast("string").alias(c)) for c in log.wide_order])
+    if joined is not None:
+        anchored, orphans = anchored.unionByName(joined[0]), orphans.unionByName(joined[1])
+    return anchored.distinct().unionByName(orphans.distinct())
+
+
+def _anchored_by_joins(staged: DataFrame, log: Log, list_mode: str) -> tuple[DataFrame, DataFrame]:
+    """Anchored rows and orphans, both with possible duplicates, without collecting a key's versions."""
+    anchor = group_versions(staged, log, log.groups[0].number, list_mode=list_mode)
+    anchored, schema = anchor, log.wide_schema()
+    orphans = anchor.limit(0).select(*[F.lit(None).cast(schema[c].dataType).alias(c) for c in log.wide_order])
+    for g in log.groups[1:]:
+        v = group_versions(staged, log, g.number, with_date=False, list_mode=list_mode)
         anchored = anchored.join(v, log.key, "left")
-    anchored = anchored.select(*log.wide_order)
-    if not others:
-        return anchored
-
-    anchor_keys = anchor.select(log.key)
-    tagged = None
-    for number, v in others.items():
-        keys = v.select(log.key).join(anchor_keys, log.key, "left_anti").select(
-            log.key, F.lit(number).alias("__group")
-        )
-        tagged = keys if tagged is None else tagged.unionByName(keys)
-    orphans = tagged.distinct()
-    for number, v in others.items():
-        v = v.withColumnRenamed(log.key, "__k")
-        cond = (F.col(log.key) == F.col("__k")) & (F.col("__group") == F.lit(number))
-        orphans = orphans.join(v, cond, "left").drop("__k")
-    nulls = {log.key, "date", *log.groups[0].payload_names}
-    schema = log.wide_schema()
-    wide = orphans.selectExpr(*[
-        (f"CAST(NULL AS {schema[c].dataType.simpleString()}) AS `{c}`" if c in nulls else f"`{c}`")
-        for c in log.wide_order
-    ])
-    return anchored.unionByName(wide.distinct())
+        alone = v.join(anchor.select(log.key), log.key, "left_anti").drop(log.key)
+        orphans = orphans.unionByName(alone, allowMissingColumns=True)
+    return anchored.select(*log.wide_order), orphans

@@ -41,21 +41,21 @@ def convert(raw: Column, typ: str, list_mode: str = "split") -> Column:
     return raw
 
 
-def field_sql(position: int) -> str:
-    """SQL for the text of the field at ``position`` (0-based), NULL if empty or absent."""
-    return f"nullif(get({FIELDS}, {position}), '')"
+def field_sql(position: int, fields: str = FIELDS) -> str:
+    """SQL for the text at ``position`` (0-based) of the array ``fields``, NULL if empty or absent."""
+    return f"nullif(get({fields}, {position}), '')"
 
 
-def field_text(position: int) -> Column:
+def field_text(position: int, fields: str = FIELDS) -> Column:
     """Text of the field at ``position`` (0-based) of the split line, NULL if empty or absent."""
-    return F.expr(field_sql(position))
+    return F.expr(field_sql(position, fields))
 
 
-def typed_field(position: int, typ: str, list_mode: str = "split") -> Column:
+def typed_field(position: int, typ: str, list_mode: str = "split", fields: str = FIELDS) -> Column:
     """One field converted to its type; list fields follow ``list_mode``."""
     if typ == "list" and list_mode != "split":
-        return convert(field_text(position), typ, list_mode)
-    return F.expr(FX.sql_convert(field_sql(position), typ))
+        return convert(field_text(position, fields), typ, list_mode)
+    return F.expr(FX.sql_convert(field_sql(position, fields), typ))
 
 
 def with_fields(lines: DataFrame) -> DataFrame:

@@ -180,12 +180,11 @@ def ingest(
     polls = inputs.requests.join(requests.select("request_id"), "request_id", "left_semi")
     staged = stage_lines(lines, polls, log)
     # Only keys with some group row dated inside the range can produce a row
-    # inside it, so the reassembly starts from those keys alone.
+    # inside it, so the reassembly keeps those keys alone.
     in_range = F.expr("CASE WHEN substring_index(substring_index(line, '\t', 2), '\t', -1) "
                       "RLIKE r'^[0-9]{4}-[0-9]{2}-[0-9]{2}$' THEN try_cast(substring_index("
                       "substring_index(line, '\t', 2), '\t', -1) AS DATE) END")
-    keys = staged.where(in_range.between(first, last)).select(log.key).distinct()
-    wide = assemble_merged(staged, log, distinct=False, keys=keys)
+    wide = assemble_merged(staged, log, distinct=False, within=in_range.between(first, last))
     wide = wide.where(F.col("date").between(first, last)).distinct()
     # Stored once: days of the range that this load has no rows for may hold rows of earlier loads.
     loaded = materialize(wide.select(*log.wide_order), f"loaded-{log.name}")
