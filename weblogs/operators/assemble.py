@@ -42,10 +42,12 @@ MANY_LINES = 10_000
 
 def stage_lines(lines: DataFrame, requests: DataFrame, log: Log, numbers: Iterable[int] | None = None) -> DataFrame:
     """Data lines with a key, tagged with their group; stored, so that the line table is read once."""
-    req = group_requests(requests, log, numbers)
-    data = lines.where(F.col("line_no") > 0).join(req, "request_id").select(
-        line_key().alias(log.key), "group_no", "line"
-    )
+    return stage_tagged(lines.join(group_requests(requests, log, numbers), "request_id"), log)
+
+
+def stage_tagged(lines: DataFrame, log: Log) -> DataFrame:
+    """As :func:`stage_lines`, for lines that have their ``group_no`` already."""
+    data = lines.where(F.col("line_no") > 0).select(line_key().alias(log.key), "group_no", "line")
     return materialize(data.where(F.col(log.key).isNotNull()), f"staged-{log.name}")
 
 

@@ -216,3 +216,28 @@ def export_coverage_by_day(spark: SparkSession, folder: str) -> DataFrame:
         "counter_id", "source", "fields", "day",
         F.coalesce("requests", F.lit(0)).cast("long").alias("requests"), coverage.alias("coverage"),
     )
+
+
+def delivered_volume(lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """Parts, data lines and bytes per site, log and day on which the export was ready.
+
+    Copies of one line of a part count once, with the bytes of the longest.
+    """
+    copies = lines.groupBy("counter_id", "source", "request_id", "part_number", "line_no").agg(
+        (F.coalesce(F.max(F.octet_length("line")), F.lit(0)) + 1).alias("bytes")
+    )
+    parts = copies.groupBy("counter_id", "source", "request_id", "part_number").agg(
+        F.count_if(F.col("line_no") > 0).alias("lines"), F.sum("bytes").alias("bytes")
+    )
+    ready = requests.where(F.col("status") == "processed").groupBy("request_id").agg(
+        F.to_date(F.min("polled_at")).alias("day")
+    )
+    return parts.join(ready, "request_id", "left").groupBy("counter_id", F.col("source").alias("log"), "day").agg(
+        F.count(F.lit(1)).alias("parts"), F.sum("lines").alias("lines"), F.sum("bytes").alias("bytes")
+    )
+
+
+def export_volume_by_site(spark: SparkSession, folder: str) -> DataFrame:
+    """What the export service delivered per site, log and day, to plan its storage quota."""
+    inputs = Inputs(spark, folder)
+    return delivered_volume(inputs.all_lines(), inputs.requests)

@@ -45,12 +45,17 @@ def job_folder(spark: SparkSession, source: str, job: str) -> str:
     return f"{shared_folder(spark)}/weblogs/{tag}/{job}"
 
 
+def step_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one intermediate result of one run."""
+    return f"{shared_folder(spark)}/weblogs/steps/{name}-{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate result once to the shared folder and read it back.
 
     Later steps then start from the stored rows: nothing is computed twice, and
     a lost executor costs no more than the step it was in.
     """
-    path = f"{shared_folder(df.sparkSession)}/weblogs/steps/{name}-{uuid.uuid4().hex}"
+    path = step_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
