@@ -88,12 +88,14 @@ def delivered_parts(lines: DataFrame) -> DataFrame:
     return per_line.groupBy("request_id", "part_number").agg(F.sum("bytes").cast("long").alias("delivered_bytes"))
 
 
-def check_parts(manifest: DataFrame, lines: DataFrame) -> DataFrame:
+def check_parts(manifest: DataFrame, lines: DataFrame, delivered: DataFrame | None = None) -> DataFrame:
     """Label every manifest part ``ok``, ``short`` or ``missing`` by delivered bytes.
 
     A part passes when at least the declared number of bytes arrived.
+    ``delivered`` has the bytes of each part where they are known; otherwise
+    the lines are added up.
     """
-    delivered = delivered_parts(lines)
+    delivered = delivered_parts(lines) if delivered is None else delivered
     joined = manifest.select("request_id", "part_number", "size").join(
         delivered, ["request_id", "part_number"], "left"
     )
@@ -105,7 +107,9 @@ def check_parts(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     return joined.select("request_id", "part_number", "size", "delivered_bytes", status.alias("status"))
 
 
-def usable_requests(requests: DataFrame, manifest: DataFrame, lines: DataFrame) -> DataFrame:
+def usable_requests(
+    requests: DataFrame, manifest: DataFrame, lines: DataFrame, delivered: DataFrame | None = None
+) -> DataFrame:
     """Requests that may be loaded, with a ``usable`` flag and the reason when not.
 
     A request is usable when its latest status is ready and every part the
@@ -113,7 +117,7 @@ def usable_requests(requests: DataFrame, manifest: DataFrame, lines: DataFrame)
     """
     latest = latest_requests(requests)
     bad_parts = (
-        check_parts(manifest, lines)
+        check_parts(manifest, lines, delivered)
         .where(F.col("status") != "ok")
         .groupBy("request_id")
         .agg(F.count(F.lit(1)).alias("bad_parts"))

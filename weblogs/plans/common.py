@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from weblogs.catalog import LOGS, Log
 from weblogs.operators.assemble import assemble_merged, stage_lines
 from weblogs.operators.requests import usable_requests
-from weblogs.session import shared_folder
-from weblogs.sources import tables
+from weblogs.session import materialize, shared_folder
+from weblogs.sources import parts, tables
 
 # Columns the load jobs hand back for inspection; the tables they write hold
 # every wide column.
@@ -69,9 +69,13 @@ class Inputs:
     def manifest(self) -> DataFrame:
         return tables.read_manifest(self.spark, self.folder)
 
+    def delivered(self, log: str) -> DataFrame | None:
+        """Bytes delivered per part, where they are known without reading the lines."""
+        return None
+
     def usable(self, log: str) -> DataFrame:
         """Usable requests of one log (latest status ready, every listed part complete)."""
-        u = usable_requests(self.requests, self.manifest, self.lines(log))
+        u = usable_requests(self.requests, self.manifest, self.lines(log), self.delivered(log))
         return u.where(F.col("usable") & (F.col("source") == log))
 
     def usable_polls(self, log: str) -> DataFrame:
@@ -80,6 +84,33 @@ class Inputs:
         return self.requests.join(ids, "request_id", "left_semi")
 
 
+class PartFiles(Inputs):
+    """Part files of one log, and the export service's status documents, in place of the delivered tables.
+
+    Lines and manifest are stored once; the load then reads them like tables.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, statuses: str):
+        super().__init__(spark, folder)
+        self._lines = materialize(parts.read_parts(spark, folder, headers=True), "part-lines")
+        polls, manifest = parts.read_statuses(spark, statuses)
+        self._polls, self._manifest = materialize(polls, "polls"), materialize(manifest, "manifest")
+
+    def lines(self, log: str) -> DataFrame:
+        return self._lines
+
+    def delivered(self, log: str) -> DataFrame:
+        return parts.part_bytes(self.spark, self.folder)
+
+    @property
+    def requests(self) -> DataFrame:
+        return self._polls
+
+    @property
+    def manifest(self) -> DataFrame:
+        return self._manifest
+
+
 def base_table(
     inputs: Inputs,
     log: Log | str,

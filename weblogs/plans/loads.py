@@ -161,7 +161,7 @@ def ingest(
     lines = inputs.lines(log.name)
     # The request list is small; checkpointing it keeps the byte counts over
     # all lines from being computed again by every step that filters on it.
-    status = usable_requests(inputs.requests, inputs.manifest, lines).where(
+    status = usable_requests(inputs.requests, inputs.manifest, lines, inputs.delivered(log.name)).where(
         F.col("source") == log.name
     ).checkpoint()
     requests = status.where(F.col("usable"))

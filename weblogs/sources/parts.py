@@ -76,6 +76,26 @@ def read_parts(spark: SparkSession, folder: str, headers: bool = False) -> DataF
     return numbered if headers else numbered.where(F.col("line_no") > 0)
 
 
+def part_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """``request_id, part_number, delivered_bytes`` from the sizes of the part files; no content is read."""
+    files = spark.read.format("binaryFile").load([f"{f}/*.txt" for f in _request_folders(spark, folder)])
+    return files.select(
+        F.regexp_extract("path", PART_NAME, 1).cast("long").alias("request_id"),
+        F.regexp_extract("path", PART_NAME, 2).cast("int").alias("part_number"),
+        F.col("length").alias("delivered_bytes"),
+    )
+
+
+STATUS_DOCUMENT = """log_request struct<request_id: bigint, counter_id: bigint, source: string, date1: date, date2: date,
+fields: string, status: string, polled_at: timestamp, parts: array<struct<part_number: int, size: bigint>>>"""
+
+
+def read_statuses(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The polls and the part manifest from the service's status documents, one JSON document per line."""
+    polls = spark.read.schema(STATUS_DOCUMENT).json(folder).select("log_request.*")
+    return polls.drop("parts"), polls.select("request_id", F.inline("parts")).distinct()
+
+
 def part_url(base_url: str, counter_id: int, request_id: int, part_number: int) -> str:
     """Download address of one part of an export request."""
     return f"{base_url.rstrip('/')}/counter/{counter_id}/logrequest/{request_id}/part/{part_number}/download"
