@@ -236,7 +236,7 @@ def ingest_visits_settled_day(
 
 
 def append_day(spark: SparkSession, inputs: Inputs, log: Log | str, table: str, day: dt.date | str) -> DataFrame:
-    """Append one day's exports to a table, as the original loader did.
+    """Append one day's exports to a table, without replacing any rows.
 
     Every request whose window contains ``day`` is read, whatever its status
     or part sizes; groups are anchored on group 1 and exact duplicate rows are
@@ -259,11 +259,11 @@ def _append_job(spark: SparkSession, folder: str, log: Log, day) -> DataFrame:
 
 
 def load_hits_day_append(spark: SparkSession, folder: str, day=settled_day(DEFAULT_AS_OF)) -> DataFrame:
-    """The original daily hits load: anchored reassembly of the day's exports, appended."""
+    """Append-only daily hits load: anchored reassembly of the day's exports, appended."""
     return _append_job(spark, folder, HITS, day)
 
 
 def load_visits_day_append(spark: SparkSession, folder: str, day=settled_day(DEFAULT_AS_OF)) -> DataFrame:
-    """The original daily visits load: anchored reassembly of the day's exports, appended."""
+    """Append-only daily visits load: anchored reassembly of the day's exports, appended."""
     return _append_job(spark, folder, VISITS, day)
 
