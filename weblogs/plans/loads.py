@@ -137,27 +137,13 @@ class HeaderMismatch(RuntimeError):
     """A delivered part's header does not name its request's fields."""
 
 
-def ingest(
-    spark: SparkSession,
-    inputs: Inputs,
-    log: Log | str,
-    table: str,
-    start: dt.date | str | None,
-    end: dt.date | str | None,
-    skipped_table: str | None = None,
-) -> DataFrame:
-    """Load the days ``start`` to ``end`` of a log into a date-partitioned table.
+def checked_polls(inputs: Inputs, log: Log, skipped_table: str | None = None) -> DataFrame:
+    """Poll rows of the requests that may be loaded.
 
-    Only usable requests are read: latest status ready and every listed part
-    delivered in full.  The others are written to ``skipped_table`` with the
-    reason.  A part whose header does not match its request's field list stops
-    the load before anything is written.  Groups are matched on the key, each
-    day that has rows replaces that day of ``table``, and other days keep
-    their files, so a rerun changes nothing.  Without ``start`` or ``end`` the
-    range is open on that side.  Returns the loaded rows.
+    The other requests are written to ``skipped_table`` with the reason.  A part
+    whose header does not match its request's field list raises
+    :class:`HeaderMismatch`.
     """
-    log = LOGS[log] if isinstance(log, str) else log
-    first, last = (F.lit(str(day)).cast("date") for day in (start or "0001-01-01", end or "9999-12-31"))
     lines = inputs.lines(log.name)
     # The request list is small; checkpointing it keeps the byte counts over
     # all lines from being computed again by every step that filters on it.
@@ -176,9 +162,31 @@ def ingest(
     count = bad.count()
     if count:
         raise HeaderMismatch(f"{count} {log.name} parts with unexpected headers, listed in {dirname(bad.inputFiles()[0])}")
+    return inputs.requests.join(requests.select("request_id"), "request_id", "left_semi")
 
-    polls = inputs.requests.join(requests.select("request_id"), "request_id", "left_semi")
-    staged = stage_lines(lines, polls, log)
+
+def ingest(
+    spark: SparkSession,
+    inputs: Inputs,
+    log: Log | str,
+    table: str,
+    start: dt.date | str | None,
+    end: dt.date | str | None,
+    skipped_table: str | None = None,
+) -> DataFrame:
+    """Load the days ``start`` to ``end`` of a log into a date-partitioned table.
+
+    Only usable requests are read: latest status ready and every listed part
+    delivered in full.  The others are written to ``skipped_table`` with the
+    reason.  A part whose header does not match its request's field list stops
+    the load before anything is written.  Groups are matched on the key, each
+    day that has rows replaces that day of ``table``, and other days keep
+    their files, so a rerun changes nothing.  Without ``start`` or ``end`` the
+    range is open on that side.  Returns the loaded rows.
+    """
+    log = LOGS[log] if isinstance(log, str) else log
+    first, last = (F.lit(str(day)).cast("date") for day in (start or "0001-01-01", end or "9999-12-31"))
+    staged = stage_lines(inputs.lines(log.name), checked_polls(inputs, log, skipped_table), log)
     # Only keys with some group row dated inside the range can produce a row
     # inside it, so the reassembly keeps those keys alone.
     in_range = F.expr("CASE WHEN substring_index(substring_index(line, '\t', 2), '\t', -1) "

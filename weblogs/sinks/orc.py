@@ -7,6 +7,9 @@ reload of a day is idempotent and other days are never touched.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,6 +50,13 @@ def replace_days(
     )
 
 
+def empty_days(spark: SparkSession, path: str, schema: T.StructType, days: Iterable[date], partition_by: str = "date") -> None:
+    """Replace days by nothing, which :func:`replace_days` cannot: without rows it sees no day to replace."""
+    nothing = spark.createDataFrame([], schema).drop(partition_by)
+    for day in days:
+        nothing.write.mode("overwrite").orc(f"{path}/{partition_by}={day}")
+
+
 def overwrite_days(
     df: DataFrame, path: str, max_rows: int = MAX_ROWS_PER_FILE, partition_by: str = "date", rebalance: bool = True
 ) -> None:
