@@ -30,9 +30,12 @@ def removed(df):
     return Counter((r.doc_id, r.n_bytes, r.n_removed, len(r.removed), bytes(r.kept)) for r in df.collect())
 
 
-@pytest.mark.parametrize("shard_bytes", [suffixes.SHARD_BYTES, 700])
-def test_removed_bytes_match_plain_search(spark, odd_rows, shard_bytes):
-    """Shared passages in many contexts, near copies, periodic texts; small shards make anchors span several."""
+@pytest.mark.parametrize("limits", [(), (700,), (700, 20)])
+def test_removed_bytes_match_plain_search(spark, odd_rows, limits):
+    """Shared passages in many contexts, near copies, periodic texts.
+
+    Small shards make anchors span several; few strings in memory make them pass most on.
+    """
     rng = random.Random(11)
     text = lambda n: "".join(rng.choice("abcdefgh é") for _ in range(n))
     passage, start = text(260), text(99)
@@ -42,7 +45,7 @@ def test_removed_bytes_match_plain_search(spark, odd_rows, shard_bytes):
     rows += [(206, rows[10][1][:150] + "#" + rows[10][1][150:]), (207, passage + passage)]
     rng.shuffle(rows)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert removed(suffixes.without_repeats(docs, shard_bytes)) == plain(rows)
+    assert removed(suffixes.without_repeats(docs, *limits)) == plain(rows)
 
 
 def test_no_rows(empty):
@@ -60,3 +63,21 @@ def test_suffix_array_and_common_prefixes():
         return next((k for k in range(LENGTH) if text[a + k:a + k + 1] != text[b + k:b + k + 1] or a + k >= len(text)), LENGTH)
 
     assert suffixes.common_prefixes(data, order, tied, LENGTH).tolist()[1:] == [shared(a, b) for a, b in zip(order[1:], order)]
+
+
+def test_equal_strings_meet_at_every_width():
+    rng = random.Random(5)
+    passage = bytes(rng.choice(b"abcd") for _ in range(150))
+    texts = [bytes(rng.choice(b"abcd") for _ in range(n)) + passage + bytes(rng.choice(b"abcd") for _ in range(60)) for n in (70, 93)]
+    for width in (43, 22, 11, 6, 3, 2, 1):
+        hashes = {}
+        for text in texts:
+            for _, start, strings in zip(*(x.tolist() for x in suffixes.anchored(text))):
+                stretch, covered = text[start:start + strings + LENGTH - 1], 0
+                for key, first, count in suffixes.narrower(stretch, strings, width):
+                    assert first == covered and 0 < count <= width
+                    covered += count
+                    for at in range(first, first + count):
+                        hashes.setdefault(stretch[at:at + LENGTH], set()).add(key)
+                assert covered == strings
+        assert all(len(keys) == 1 for keys in hashes.values())

@@ -13,6 +13,9 @@ compared by suffix arrays, built shard by shard:
    prefixes of neighbours in the array follow by Kasai's rule, many stretches in step.
 3. A shard has a bounded size.  An anchor with more text than that fills several
    in turn, and each is merged with those before it by binary search.
+4. An anchor with too many different strings to remember, as at the edge of a
+   passage that very many documents quote, passes them on.  They are sharded
+   again, by a longer part of the string, in as many tasks as they need.
 
 Copies of a whole text are found by digest first and take no part in this.
 """
@@ -20,6 +23,8 @@ Copies of a whole text are found by digest first and take no part in this.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +36,14 @@ from weblogs.session import materialize
 LENGTH = 100
 GRAM = 16
 SHARD_BYTES = 4 << 20
+#: Different strings that one task remembers of an anchor, at 101 bytes each.
+MOST_STRINGS = 2_000_000
 #: Places in a text fit in this many bits; longer texts are anchored piece by piece.
 PLACE_BITS = 22
+PLACE = np.uint64((1 << PLACE_BITS) - 1)
 STRETCH = "anchor long, doc_id long, text_key long, start int, strings int, stretch binary"
-SPAN = "text_key long, start int, strings int"
+#: Repeated strings; with a stretch, strings that are still to be compared, and without a text_key, earlier ones.
+SPAN = "text_key long, start int, strings int, doc_id long, stretch binary"
 
 
 def _eight_bytes(data: np.ndarray, big_endian: bool = False) -> np.ndarray:
@@ -42,24 +51,29 @@ def _eight_bytes(data: np.ndarray, big_endian: bool = False) -> np.ndarray:
     return np.ndarray(len(data) - 7, ">u8" if big_endian else "<u8", data, strides=(1,)).astype(np.uint64)
 
 
+def _gram_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the ``GRAM`` bytes from every place on."""
+    words = _eight_bytes(data)
+    hashes = (words[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[8:] * np.uint64(0xC2B2AE3D27D4EB4F))
+    hashes ^= hashes >> np.uint64(29)
+    hashes *= np.uint64(0xBF58476D1CE4E5B9)
+    hashes ^= hashes >> np.uint64(32)
+    return hashes
+
+
 def anchored(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring strings with the same anchor: the anchor's hash, the first start, the number of strings."""
     data, piece = np.frombuffer(text, np.uint8), 1 << PLACE_BITS - 1
     found = []
     for offset in range(0, len(data) - LENGTH + 1, piece):
-        words = _eight_bytes(np.ascontiguousarray(data[offset:offset + piece + LENGTH - 1]))
-        hashes = (words[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[8:] * np.uint64(0xC2B2AE3D27D4EB4F))
-        hashes ^= hashes >> np.uint64(29)
-        hashes *= np.uint64(0xBF58476D1CE4E5B9)
-        hashes ^= hashes >> np.uint64(32)
-        low = np.uint64((1 << PLACE_BITS) - 1)
-        least = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
+        hashes = _gram_hashes(np.ascontiguousarray(data[offset:offset + piece + LENGTH - 1]))
+        least = (hashes & ~PLACE) | np.arange(len(hashes), dtype=np.uint64)
         width, window = 1, LENGTH - GRAM + 1
         while 2 * width <= window:
             least, width = np.minimum(least[:-width], least[width:]), 2 * width
         if width < window:
             least = np.minimum(least[:width - window], least[window - width:])
-        at = (least & low).astype(np.int64)
+        at = (least & PLACE).astype(np.int64)
         first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
         found.append((hashes[at[first]].view(np.int64), first + offset, np.diff(np.r_[first, len(at)])))
     return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64),) * 3
@@ -186,42 +200,53 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Shards:
     """Fills shards with stretches that come sorted by anchor and place, and names the repeated strings of each."""
 
-    def __init__(self, most_bytes: int):
-        self.most_bytes, self.rows, self.size = most_bytes, [], 0
+    def __init__(self, most_bytes: int, most_strings: int):
+        self.most_bytes, self.most_strings, self.rows, self.size = most_bytes, most_strings, [], 0
         #: Stretches of the shard's last anchor, and those that were the same as one of them.
         self.seen: set[bytes] = set()
         self.same: list[tuple[int, int, int]] = []
         self.anchor: int | None = None
         #: The strings of earlier shards, while an anchor goes on from one shard to the next.
         self.known: np.ndarray | None = None
+        #: Whether the anchor has too many strings, so that the rest of its stretches pass through.
+        self.passing = False
 
     def add(self, row: tuple) -> Iterator[pa.RecordBatch]:
         goes_on, self.anchor = self.anchor == row[0], row[0]
+        if self.passing and (not goes_on or self.size >= self.most_bytes):
+            yield from self.close()
+            self.passing = goes_on
         if self.size >= self.most_bytes or self.known is not None and not goes_on:
             if goes_on and self.known is None:
                 self.known = np.zeros(0, f"S{LENGTH + 1}")
             yield from self.close()
             if not goes_on:
                 self.known = None
+            elif len(self.known) > self.most_strings:
+                for at in range(0, len(self.known), 10_000):
+                    yield _spans([(None, 0, 1, None, string[:LENGTH]) for string in self.known[at:at + 10_000].tolist()])
+                self.known, self.passing = None, True
         if not goes_on:
             self.seen.clear()
-        if row[4] in self.seen:
-            self.same.append(row[1:4])
+        if not self.passing and row[5] in self.seen:
+            self.same.append((*row[1:4], None, None))
             self.size += 32
         else:
-            self.seen.add(row[4])
+            if not self.passing:
+                self.seen.add(row[5])
             self.rows.append(row)
-            self.size += len(row[4])
+            self.size += len(row[5])
 
     def close(self) -> Iterator[pa.RecordBatch]:
         if self.same:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(zip(*self.same), (pa.int64(), pa.int32(), pa.int32()))],
-                ["text_key", "start", "strings"])
+            yield _spans(self.same)
         self.seen, self.same, self.size = set(), [], 0
+        if self.passing and self.rows:
+            yield _spans([row[1:] for row in self.rows])
+            self.rows = []
         if not self.rows:
             return
-        _, keys, starts, counts, texts = zip(*self.rows)
+        _, keys, starts, counts, _, texts = zip(*self.rows)
         data = np.frombuffer(b"".join(texts), np.uint8)
         sizes, counts = np.fromiter(map(len, texts), np.int64), np.array(counts)
         offsets = np.cumsum(sizes) - sizes
@@ -230,28 +255,91 @@ class _Shards:
         found, self.known = repeats(data, offsets[row] + nth, self.known)
         row, nth = row[found], nth[found]
         begin = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (nth[1:] != nth[:-1] + 1)]) if len(row) else row
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.array(keys)[row[begin]], pa.int64()),
-             pa.array((np.array(starts)[row[begin]] + nth[begin]).astype(np.int32)),
-             pa.array(np.diff(np.r_[begin, len(row)]).astype(np.int32))], ["text_key", "start", "strings"])
+        yield _columns(
+            pa.array(keys, pa.int64()).take(pa.array(row[begin])),
+            pa.array((np.array(starts)[row[begin]] + nth[begin]).astype(np.int32)),
+            pa.array(np.diff(np.r_[begin, len(row)]).astype(np.int32)))
         self.rows = []
 
 
-def _repeated_spans(most_bytes: int):
+def _columns(keys: pa.Array, starts: pa.Array, strings: pa.Array) -> pa.RecordBatch:
+    """Repeated strings as a batch of ``SPAN``."""
+    return pa.RecordBatch.from_arrays(
+        [keys, starts, strings, pa.nulls(len(keys), pa.int64()), pa.nulls(len(keys), pa.binary())],
+        ["text_key", "start", "strings", "doc_id", "stretch"])
+
+
+def _spans(rows: list[tuple]) -> pa.RecordBatch:
+    """Rows of ``SPAN`` as a batch."""
+    kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                                      ["text_key", "start", "strings", "doc_id", "stretch"])
+
+
+def _repeated_spans(most_bytes: int, most_strings: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards = _Shards(most_bytes)
+        shards = _Shards(most_bytes, most_strings)
         for batch in batches:
-            anchors, _, keys, starts, strings, texts = batch.columns
+            anchors, docs, keys, starts, strings, texts = batch.columns
             own = texts.is_null()
-            yield pa.RecordBatch.from_arrays([c.filter(own) for c in (keys, starts, strings)],
-                                             ["text_key", "start", "strings"])
-            for row in zip(*(c.filter(texts.is_valid()).to_pylist() for c in (anchors, keys, starts, strings, texts))):
+            yield _columns(*(c.filter(own) for c in (keys, starts, strings)))
+            for row in zip(*(c.filter(texts.is_valid()).to_pylist() for c in (anchors, keys, starts, strings, docs, texts))):
                 yield from shards.add(row)
         yield from shards.close()
 
     return work
 
 
+def narrower(stretch: bytes, strings: int, width: int) -> Iterator[tuple[int, int, int]]:
+    """Cut a stretch into runs of strings with a longer part in common: its hash, the first start, the number of strings.
+
+    Strings whose anchor lies equally deep in them, give or take ``width``, share all
+    but ``width - 1`` bytes.  Both follow from the string alone, so equal strings get equal hashes.
+    """
+    depth = int(np.argmin(_gram_hashes(np.frombuffer(stretch[:LENGTH], np.uint8)) & ~PLACE))
+    start = 0
+    while start < strings:
+        last = depth - (depth - start) // width * width
+        end = min(strings, last + 1)
+        common = stretch[last:last - width + 1 + LENGTH]
+        yield int.from_bytes(blake2b(common, digest_size=8).digest(), "little", signed=True), start, end - start
+        start = end
+
+
+def _narrower(width: int):
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [
+                (anchor, doc, key, start + first, count, stretch[first:first + count + LENGTH - 1])
+                for key, start, strings, doc, stretch in zip(*(c.to_pylist() for c in batch.columns))
+                for anchor, first, count in narrower(stretch, strings, width)
+            ]
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 6, kinds)],
+                                             ["anchor", "doc_id", "text_key", "start", "strings", "stretch"])
+
+    return work
+
+
+def repeated_strings(stretches: DataFrame, shard_bytes: int, most_strings: int) -> DataFrame:
+    """Where strings start that occur earlier: text_key, start, and the number of strings from there on.
+
+    Each pass halves the width of what its anchors passed on.  At width one an
+    anchor stands for a single string, so nothing is left to pass on.
+    """
+    found, width = [], LENGTH - GRAM + 1
+    while True:
+        ordered = stretches.repartition("anchor").sortWithinPartitions(
+            "anchor", F.col("text_key").isNotNull(), "doc_id", "text_key", "start")
+        spans = materialize(ordered.mapInArrow(_repeated_spans(shard_bytes, most_strings), SPAN), "repeated-strings")
+        found.append(spans.where("stretch IS NULL").select("text_key", "start", "strings"))
+        rest = spans.where("stretch IS NOT NULL")
+        if rest.isEmpty():
+            return reduce(DataFrame.union, found)
+        width = (width + 1) // 2
+        stretches = rest.mapInArrow(_narrower(width), STRETCH)
+
+
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
@@ -270,7 +358,7 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "n_bytes", "n_removed", "removed", "kept"])
 
 
-def without_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def without_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES, most_strings: int = MOST_STRINGS) -> DataFrame:
     """One row per row of ``docs``: what is left of its text without repeated strings of ``LENGTH`` bytes.
 
     Returns doc_id, n_bytes, n_removed, removed (the maximal runs of removed
@@ -293,8 +381,7 @@ def without_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFram
 
     stretches = long.join(wanted, "text_key").where(F.col("doc_id").eqNullSafe(F.col("first.doc_id"))).select(
         "doc_id", "text_key", "text", "anchors").mapInArrow(_stretches, STRETCH)
-    spans = stretches.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "text_key", "start").mapInArrow(
-        _repeated_spans(shard_bytes), SPAN)
+    spans = repeated_strings(stretches, shard_bytes, most_strings)
     spans = spans.distinct().groupBy("text_key").agg(F.collect_list("start").alias("starts"), F.collect_list("strings").alias("strings"))
     known = materialize(firsts.join(spans, "text_key", "left"), "repeated-spans")
 
