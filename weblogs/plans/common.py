@@ -11,6 +11,7 @@ from weblogs.catalog import LOGS, Log
 from weblogs.operators.assemble import assemble_merged, stage_lines
 from weblogs.operators.requests import usable_requests
 from weblogs.session import materialize, shared_folder
+from weblogs.sinks.orc import read_days
 from weblogs.sources import parts, tables
 
 # Columns the load jobs hand back for inspection; the tables they write hold
@@ -73,6 +74,10 @@ class Inputs:
         """Bytes delivered per part, where they are known without reading the lines."""
         return None
 
+    def stored(self, log: str) -> DataFrame | None:
+        """The daily table of a log, where it is stored already."""
+        return None
+
     def usable(self, log: str) -> DataFrame:
         """Usable requests of one log (latest status ready, every listed part complete)."""
         u = usable_requests(self.requests, self.manifest, self.lines(log), self.delivered(log))
@@ -111,6 +116,26 @@ class PartFiles(Inputs):
         return self._manifest
 
 
+class StoredTables(Inputs):
+    """The daily tables that the loads keep, by log, for reports that need nothing else.
+
+    Pass it to a report in place of the folder.  The loads must have covered the
+    deliveries to report on.
+    """
+
+    def __init__(self, spark: SparkSession, paths: dict[str, str]):
+        super().__init__(spark, "")
+        self.paths = paths
+
+    def stored(self, log: str) -> DataFrame:
+        return read_days(self.spark, self.paths[log], LOGS[log].wide_schema())
+
+
+def inputs_of(spark: SparkSession, source: str | Inputs) -> Inputs:
+    """The inputs of a report: those of a folder, or ``source`` itself."""
+    return source if isinstance(source, Inputs) else Inputs(spark, source)
+
+
 def base_table(
     inputs: Inputs,
     log: Log | str,
@@ -126,9 +151,17 @@ def base_table(
     and date, so keys and dates are exactly those of the full table.
 
     Reports read the result several times, so by default it is checkpointed
-    to the shared folder once instead of being rebuilt by every branch.
+    to the shared folder once instead of being rebuilt by every branch.  A
+    stored table is read as it is.  Its lists were split at every comma, so
+    reports that ask for the quote-aware rule need the delivered lines.
     """
     log = LOGS[log] if isinstance(log, str) else log
+    stored = inputs.stored(log.name)
+    if stored is not None:
+        if list_modes:
+            raise ValueError(f"{', '.join(list_modes)}: read from delivered lines, not from the stored {log.name} table")
+        wanted = [log.key, "date", *[c for c in columns if c not in (log.key, "date")]]
+        return stored.where(F.col("date").isNotNull()).select(*wanted).distinct()
     staged = stage_lines(inputs.lines(log.name), inputs.usable_polls(log.name), log)
     rows = assemble_merged(staged, log, list(columns), list_modes=list_modes, distinct=False)
     rows = rows.where(F.col("date").isNotNull()).distinct()

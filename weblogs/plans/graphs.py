@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblogs.operators.components import connected_components
-from weblogs.plans.common import Inputs, base_table, join_keys
+from weblogs.plans.common import base_table, inputs_of, join_keys
 from weblogs.plans.joint_reports import page_transitions
 from weblogs.session import shared_folder
 
@@ -41,7 +41,7 @@ def connected_clients(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def client_identity_graph(spark: SparkSession, folder: str) -> DataFrame:
     """People per site: client IDs linked through a shared logged-in user hash, transitively."""
     shared_folder(spark)
-    base = base_table(Inputs(spark, folder), "visits", ["counterID", "clientID", "counterUserIDHash"])
+    base = base_table(inputs_of(spark, folder), "visits", ["counterID", "clientID", "counterUserIDHash"])
     rows = base.where(F.col("clientID").isNotNull())
     nodes = rows.select("counterID", "clientID").distinct()
     links = rows.where(F.col("counterUserIDHash").isNotNull()).select(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weblogs.functions import fields as FX
-from weblogs.plans.common import Inputs, base_table, join_keys
+from weblogs.plans.common import Inputs, base_table, inputs_of, join_keys
 
 SESSION_GAP_SECONDS = 1800
 
@@ -42,7 +42,7 @@ def _viewed_hits(hits: DataFrame) -> DataFrame:
 
 def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Moves from one page to the next within sessions, per site and path pair."""
-    inputs = Inputs(spark, folder)
+    inputs = inputs_of(spark, folder)
     hits = _viewed_hits(_hits(inputs, ["isPageView", "dateTime", "URL"])).where(
         F.col("dateTime").isNotNull() & F.col("URL").isNotNull()
     )
@@ -61,7 +61,7 @@ def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def visit_hit_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Each visit checked against the hits log: listed ids found and page views found."""
-    inputs = Inputs(spark, folder)
+    inputs = inputs_of(spark, folder)
     hits = _hits(inputs, ["isPageView"]).groupBy("watchID").agg(
         F.coalesce(F.max((F.col("isPageView") == 1).cast("int")), F.lit(0)).alias("pv")
     )
@@ -89,7 +89,7 @@ def visit_hit_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_hits_with_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Every hit with the sessions that list it and their last-click traffic source."""
-    inputs = Inputs(spark, folder)
+    inputs = inputs_of(spark, folder)
     hits = _hits(inputs, []).groupBy("watchID").agg(F.min("date").alias("date"))
     pairs = _listed_hits(_visits(inputs, ["watchIDs", "lastTrafficSource"]), "lastTrafficSource").select(
         "watchID", "visitID", "lastTrafficSource"
@@ -99,7 +99,7 @@ def enrich_hits_with_visits(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_pageview_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Page views per site and day from the hits log against those the visits log reports."""
-    inputs = Inputs(spark, folder)
+    inputs = inputs_of(spark, folder)
     hits = _hits(inputs, ["counterID", "isPageView"])
     viewed = hits.where(F.col("isPageView") == 1).select("watchID").distinct()
     hit_pv = hits.join(viewed, "watchID", "left_semi").groupBy("counterID", "date").agg(
@@ -183,7 +183,7 @@ def sessions(hits: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFra
 
 def sessionize_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions rebuilt from hits by a 30-minute inactivity rule."""
-    base = _hits(Inputs(spark, folder), ["counterID", "clientID", "dateTime", "isPageView"])
+    base = _hits(inputs_of(spark, folder), ["counterID", "clientID", "dateTime", "isPageView"])
     per_hit = base.groupBy("counterID", "clientID", "watchID").agg(
         F.min("dateTime").alias("ts"),
         F.coalesce(F.max((F.col("isPageView") == 1).cast("int")), F.lit(0)).alias("pv"),
@@ -202,7 +202,7 @@ def bot_traffic_flags(spark: SparkSession, folder: str) -> DataFrame:
     more than 1,000 hits on one day.
     """
     cols = ["counterID", "clientID", "dateTime", "artificial", "javascriptEnabled", "cookieEnabled"]
-    base = _hits(Inputs(spark, folder), cols).where(F.col("clientID").isNotNull())
+    base = _hits(inputs_of(spark, folder), cols).where(F.col("clientID").isNotNull())
     per_hit = base.groupBy("counterID", "clientID", "watchID").agg(
         F.min("dateTime").alias("ts"), F.min("date").alias("date"),
         F.max((F.col("artificial") == 1).cast("int")).alias("artificial"),

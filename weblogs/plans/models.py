@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblogs.plans.common import Inputs, base_table
+from weblogs.plans.common import base_table, inputs_of
 
 CATEGORICAL = ["lastTrafficSource", "deviceCategory", "browser", "regionCountry", "isNewUser", "hour"]
 
@@ -56,7 +56,7 @@ def fit_and_score(examples: DataFrame) -> DataFrame:
 def bounce_model(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that a visit bounces, from source, device, region, novelty and hour."""
     cols = [c for c in CATEGORICAL if c != "hour"] + ["dateTime", "bounce"]
-    base = base_table(Inputs(spark, folder), "visits", cols)
+    base = base_table(inputs_of(spark, folder), "visits", cols)
     examples = visit_features(
         base, (F.max("bounce") == 1).cast("int"), F.max("bounce").isNotNull()
     )
@@ -66,6 +66,6 @@ def bounce_model(spark: SparkSession, folder: str) -> DataFrame:
 def purchase_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that a visit ends in a purchase, from source, device, region, novelty and hour."""
     cols = [c for c in CATEGORICAL if c != "hour"] + ["dateTime", "purchaseID"]
-    base = base_table(Inputs(spark, folder), "visits", cols, {"purchaseID": "quoted"})
+    base = base_table(inputs_of(spark, folder), "visits", cols, {"purchaseID": "quoted"})
     bought = F.max(F.coalesce(F.exists("purchaseID", lambda x: x != ""), F.lit(False))).cast("int")
     return fit_and_score(visit_features(base, bought))

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblogs.catalog import ATTRIBUTION_MODELS
-from weblogs.plans.common import Inputs, base_table, join_keys
+from weblogs.plans.common import base_table, inputs_of, join_keys
 
 MONEY = "decimal(18,2)"
 
 
 def visits_base(spark: SparkSession, folder: str, columns: list[str], quoted: list[str] = ()) -> DataFrame:
-    return base_table(Inputs(spark, folder), "visits", columns, {c: "quoted" for c in quoted})
+    return base_table(inputs_of(spark, folder), "visits", columns, {c: "quoted" for c in quoted})
 
 
 def _per_visit(base: DataFrame, *facts: str) -> DataFrame:
