@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from weblogs.session import materialize
 
 VARIABLE = "<*>"
+#: White space other than a single plain space.
+WIDE = r"[^\S ]\s*+| \s++"
 WITH_DIGITS = r"(?<![^ ])[^ \d]*+\d[^ ]*"
 DEPTH = 3
 LEAST_DOCUMENTS = 20
@@ -26,9 +28,9 @@ LEAST_CONSTANT = 0.5
 
 
 def _masked(line: Column) -> Column:
-    """A line with its tokens as they are between spaces, but those with digits as variables."""
-    line = F.trim(line)
-    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, WITH_DIGITS, VARIABLE)).otherwise(line)
+    """A line's tokens, whatever white space separates them, with single spaces; those with digits are variables."""
+    tokens = F.trim(F.regexp_replace(line, WIDE, " "))
+    return F.when(line.rlike("[0-9]"), F.regexp_replace(tokens, WITH_DIGITS, VARIABLE)).otherwise(tokens)
 
 
 def _leaf(masked: Column) -> Column:
@@ -44,7 +46,7 @@ def recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, lea
     At least the share ``least_constant`` of a template's tokens must be constant.
     """
     lines = docs.select(F.explode(F.array_distinct(F.split("text", "\n"))).alias("raw")).where(
-        "trim(raw) != ''").select(_masked(F.col("raw")).alias("masked")).withColumn(
+        F.col("raw").rlike(r"\S")).select(_masked(F.col("raw")).alias("masked")).withColumn(
         "leaf", _leaf(F.col("masked")))
     leaves = materialize(lines.groupBy("leaf").agg(F.count("*").alias("n")).where(
         F.col("n") >= least_documents).select("leaf"), "recurring-leaves")
