@@ -7,8 +7,8 @@ place; any other is a variable field.  Lines whose template recurs across many
 documents are boilerplate (licences, signatures, navigation, log records) and
 are dropped, whatever their variable fields hold.
 
-Scale: leaves are first counted by hash.  Only lines of recurring leaves, each
-distinct one once, are taken apart into tokens.
+Scale: leaves are first counted by hash.  Only lines of recurring leaves are taken
+apart into tokens, once for all documents with the same lines in a leaf.
 """
 
 from __future__ import annotations
@@ -27,6 +27,11 @@ LEAST_DOCUMENTS = 20
 LEAST_CONSTANT = 0.5
 
 
+def _document() -> Column:
+    """What identifies a document: rows that repeat both doc_id and text are the same one."""
+    return F.xxhash64("doc_id", "text")
+
+
 def _masked(line: Column) -> Column:
     """A line's tokens, whatever white space separates them, with single spaces; those with digits are variables."""
     tokens = F.trim(F.regexp_replace(line, WIDE, " "))
@@ -39,28 +44,40 @@ def _leaf(masked: Column) -> Column:
     return F.xxhash64(tokens, F.substring_index(masked, " ", DEPTH))
 
 
+def _added_up(rows: DataFrame, name: str, count: str, *of: str) -> DataFrame:
+    """``rows`` with ``count`` added up over all with the same ``of``, those of one ``group`` counted once."""
+    same = Window.partitionBy(*of)
+    again = F.col("group").eqNullSafe(F.lag("group").over(same.orderBy("group")))
+    return rows.withColumn("again", again).withColumn(
+        name, F.sum(F.when(F.col("again"), 0).otherwise(F.col(count))).over(same)).drop("again")
+
+
 def recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, least_constant: float = LEAST_CONSTANT
                     ) -> DataFrame:
-    """Hashes (``line``) of the masked lines whose template is in at least ``least_documents`` rows of ``docs``.
+    """Hashes (``line``) of the masked lines whose template is in at least ``least_documents`` documents.
 
     At least the share ``least_constant`` of a template's tokens must be constant.
+    A document counts once, however many of its lines have the template.
     """
-    lines = docs.select(F.explode(F.array_distinct(F.split("text", "\n"))).alias("raw")).where(
-        F.col("raw").rlike(r"\S")).select(_masked(F.col("raw")).alias("masked")).withColumn(
+    lines = docs.select(_document().alias("doc"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("raw")).where(
+        F.col("raw").rlike(r"\S")).select("doc", _masked(F.col("raw")).alias("masked")).withColumn(
         "leaf", _leaf(F.col("masked")))
     leaves = materialize(lines.groupBy("leaf").agg(F.count("*").alias("n")).where(
         F.col("n") >= least_documents).select("leaf"), "recurring-leaves")
-    distinct = lines.join(leaves, "leaf", "left_semi").groupBy("leaf", "masked").agg(F.count("*").alias("documents"))
-    tokens = distinct.select("leaf", F.xxhash64("masked").alias("line"), "documents",
-                             F.posexplode(F.split("masked", " ")).alias("at", "token"))
-    common = F.sum("documents").over(Window.partitionBy("leaf", "at", "token")) >= least_documents
+    # Documents with the same lines in a leaf form a group.
+    groups = lines.join(leaves, "leaf", "left_semi").groupBy("leaf", "doc").agg(
+        F.sort_array(F.collect_set("masked")).alias("lines")).groupBy("leaf", "lines").agg(F.count("*").alias("documents"))
+    tokens = groups.select("leaf", F.xxhash64("lines").alias("group"), "documents", F.explode("lines").alias("masked")).select(
+        "leaf", "group", "documents", F.xxhash64("masked").alias("line"), F.posexplode(F.split("masked", " ")).alias("at", "token"))
+    common = F.col("having") >= least_documents
     constant = common & (F.col("token") != VARIABLE)
-    templates = tokens.select("leaf", "line", "documents", F.when(constant, F.struct("at", "token")).alias("constant"),
-                              ).groupBy("leaf", "line", "documents").agg(
+    templates = _added_up(tokens, "having", "documents", "leaf", "at", "token").select(
+        "leaf", "group", "line", "documents", F.when(constant, F.struct("at", "token")).alias("constant"),
+    ).groupBy("leaf", "group", "line", "documents").agg(
         F.count("*").alias("size"), F.sort_array(F.collect_list("constant")).alias("constants"))
-    template = Window.partitionBy("leaf", F.xxhash64("constants"))
-    kept = templates.where(F.size("constants") >= least_constant * F.col("size"))
-    return kept.withColumn("recurs", F.sum("documents").over(template)).where(
+    kept = templates.where(F.size("constants") >= least_constant * F.col("size")).withColumn(
+        "template", F.xxhash64("constants"))
+    return _added_up(kept, "recurs", "documents", "leaf", "template").where(
         F.col("recurs") >= least_documents).select("line").distinct()
 
 
@@ -69,11 +86,11 @@ def without_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUME
     """``docs`` with recurring lines taken out of ``text``, and the number of lines taken out in ``n_dropped``.
 
     Kept lines stay as they are and in order.  A null text stays null, with 0
-    dropped; empty lines are never dropped.  Repeated rows count as documents of
-    their own.  An input column named n_dropped is replaced.
+    dropped; empty lines are never dropped.  Rows that repeat both doc_id and text
+    count as one document.  An input column named n_dropped is replaced.
     """
     recurring = materialize(recurring_lines(docs, least_documents, least_constant), "recurring-lines")
-    key = F.xxhash64("doc_id", "text")
+    key = _document()
     lines = docs.select(key.alias("doc"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("raw"))
     found = lines.select("doc", "raw", F.xxhash64(_masked(F.col("raw"))).alias("line")).join(
         recurring, "line", "left_semi").select("doc", F.xxhash64("raw").alias("line"))
