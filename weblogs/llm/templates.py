@@ -5,7 +5,8 @@ by their first tokens, where tokens with digits count as variable.  Within a
 leaf, a token stays part of the template if enough documents have it at that
 place; any other is a variable field.  Lines whose template recurs across many
 documents are boilerplate (licences, signatures, navigation, log records) and
-are dropped, whatever their variable fields hold.
+are dropped, whatever their variable fields hold.  Long lines are passages that
+were copied: they are dropped if only two different texts have them.
 
 Scale: leaves are first counted by hash.  Only lines of recurring leaves are taken
 apart into tokens, once for all documents with the same lines in a leaf.
@@ -24,6 +25,9 @@ WIDE = r"[^\S ]\s*+| \s++"
 WITH_DIGITS = r"(?<![^ ])[^ \d]*+\d[^ ]*"
 DEPTH = 3
 LEAST_DOCUMENTS = 20
+#: Lines of more tokens than this don't recur by chance, so few different texts are enough.
+SHORT_LINE = 50
+LEAST_TEXTS = 2
 LEAST_CONSTANT = 0.5
 
 
@@ -40,45 +44,57 @@ def _masked(line: Column) -> Column:
 
 def _leaf(masked: Column) -> Column:
     """Where the tree puts a masked line: its number of tokens and its first ones."""
-    tokens = F.length(masked) - F.length(F.replace(masked, F.lit(" "), F.lit("")))
-    return F.xxhash64(tokens, F.substring_index(masked, " ", DEPTH))
+    return F.xxhash64(_spaces(masked), F.substring_index(masked, " ", DEPTH))
 
 
-def _added_up(rows: DataFrame, name: str, count: str, *of: str) -> DataFrame:
-    """``rows`` with ``count`` added up over all with the same ``of``, those of one ``group`` counted once."""
+def _spaces(masked: Column) -> Column:
+    return F.length(masked) - F.length(F.replace(masked, F.lit(" "), F.lit("")))
+
+
+def _added_up(rows: DataFrame, of: list[str], **sums: str) -> DataFrame:
+    """``rows`` with columns added up over all with the same ``of``, those of one ``group`` counted once."""
     same = Window.partitionBy(*of)
     again = F.col("group").eqNullSafe(F.lag("group").over(same.orderBy("group")))
-    return rows.withColumn("again", again).withColumn(
-        name, F.sum(F.when(F.col("again"), 0).otherwise(F.col(count))).over(same)).drop("again")
+    return rows.withColumn("again", again).withColumns({
+        name: F.sum(F.when(F.col("again"), 0).otherwise(F.col(count))).over(same) for name, count in sums.items()}).drop("again")
 
 
 def recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, least_constant: float = LEAST_CONSTANT
                     ) -> DataFrame:
     """Hashes (``line``) of the masked lines whose template is in at least ``least_documents`` documents.
 
-    At least the share ``least_constant`` of a template's tokens must be constant.
-    A document counts once, however many of its lines have the template.
+    For lines of over ``SHORT_LINE`` tokens, ``LEAST_TEXTS`` different texts are
+    enough.  At least the share ``least_constant`` of a template's tokens must be
+    constant.  A document counts once, however many of its lines have the template.
     """
-    lines = docs.select(_document().alias("doc"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("raw")).where(
-        F.col("raw").rlike(r"\S")).select("doc", _masked(F.col("raw")).alias("masked")).withColumn(
+    lines = docs.select(_document().alias("doc"), F.xxhash64("text").alias("text"),
+                        F.explode(F.array_distinct(F.split("text", "\n"))).alias("raw")).where(
+        F.col("raw").rlike(r"\S")).select("doc", "text", _masked(F.col("raw")).alias("masked")).withColumn(
         "leaf", _leaf(F.col("masked")))
-    leaves = materialize(lines.groupBy("leaf").agg(F.count("*").alias("n")).where(
-        F.col("n") >= least_documents).select("leaf"), "recurring-leaves")
+    least = lambda long: F.when(long, min(LEAST_TEXTS, least_documents)).otherwise(least_documents)
+    leaves = materialize(lines.groupBy("leaf", (_spaces(F.col("masked")) >= SHORT_LINE).alias("long")).agg(
+        F.count("*").alias("n")).where(F.col("n") >= least(F.col("long"))).select("leaf"), "recurring-leaves")
     # Documents with the same lines in a leaf form a group.
-    groups = lines.join(leaves, "leaf", "left_semi").groupBy("leaf", "doc").agg(
-        F.sort_array(F.collect_set("masked")).alias("lines")).groupBy("leaf", "lines").agg(F.count("*").alias("documents"))
-    tokens = groups.select("leaf", F.xxhash64("lines").alias("group"), "documents", F.explode("lines").alias("masked")).select(
-        "leaf", "group", "documents", F.xxhash64("masked").alias("line"), F.posexplode(F.split("masked", " ")).alias("at", "token"))
-    common = F.col("having") >= least_documents
-    constant = common & (F.col("token") != VARIABLE)
-    templates = _added_up(tokens, "having", "documents", "leaf", "at", "token").select(
-        "leaf", "group", "line", "documents", F.when(constant, F.struct("at", "token")).alias("constant"),
-    ).groupBy("leaf", "group", "line", "documents").agg(
+    groups = lines.join(leaves, "leaf", "left_semi").groupBy("leaf", "text", "doc").agg(
+        F.sort_array(F.collect_set("masked")).alias("lines")).groupBy("leaf", "text", "lines").agg(
+        F.count("*").alias("documents")).groupBy("leaf", "lines").agg(
+        F.sum("documents").alias("documents"), F.count("*").alias("texts"))
+    of_line = ["leaf", "group", "line", "documents", "texts", "long"]
+    tokens = groups.select("leaf", F.xxhash64("lines").alias("group"), "documents", "texts", F.explode("lines").alias("masked")).select(
+        "*", F.xxhash64("masked").alias("line"), (_spaces(F.col("masked")) >= SHORT_LINE).alias("long")).select(
+        *of_line, F.posexplode(F.split("masked", " ")).alias("at", "token"))
+    constant = (F.col("having") >= least(F.col("long"))) & (F.col("token") != VARIABLE)
+    templates = _added_up(tokens, ["leaf", "at", "token"], having="documents").select(
+        *of_line, F.when(constant, F.struct("at", "token", "having")).alias("constant")).groupBy(*of_line).agg(
         F.count("*").alias("size"), F.sort_array(F.collect_list("constant")).alias("constants"))
-    kept = templates.where(F.size("constants") >= least_constant * F.col("size")).withColumn(
-        "template", F.xxhash64("constants"))
-    return _added_up(kept, "recurs", "documents", "leaf", "template").where(
-        F.col("recurs") >= least_documents).select("line").distinct()
+    # Few texts may share the value of a variable field, so a long line has a template for every limit on its tokens.
+    limits = F.when(F.col("long"), F.array_distinct("constants.having")).otherwise(F.array(F.lit(least_documents).cast("long")))
+    kept = templates.withColumn("limit", F.explode(limits)).withColumn(
+        "constants", F.filter("constants", lambda c: c["having"] >= F.col("limit"))).where(
+        F.size("constants") >= least_constant * F.col("size")).select(*of_line, F.xxhash64("constants").alias("template"))
+    recurs = (F.col("in_documents") >= least_documents) | F.col("long") & (F.col("in_texts") >= LEAST_TEXTS)
+    return _added_up(kept, ["leaf", "template"], in_documents="documents", in_texts="texts").where(
+        recurs).select("line").distinct()
 
 
 def without_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS,
