@@ -48,6 +48,24 @@ def test_removed_bytes_match_plain_search(spark, odd_rows, limits):
     assert removed(suffixes.without_repeats(docs, *limits)) == plain(rows)
 
 
+@pytest.mark.parametrize("limits", [(), (200, 20)])
+def test_a_repeated_row_keeps_its_passages(spark, limits):
+    rng = random.Random(3)
+    text = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    passage, own = text(300), text(150)
+    rows = [(1, own + passage), (1, own + passage), (2, text(150) + passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = removed(suffixes.without_repeats(docs, *limits))
+    assert got == plain(rows)
+    assert sorted(r[2] for r in got.elements()) == [0, 0, 300]
+
+
+def test_a_stretch_that_comes_again_is_no_repeat():
+    shards, row = suffixes._Shards(1000, 1000), (5, 1, 0, 1, 1, b"x" * LENGTH)
+    spans = [batch for again in (row, row, (5, 2, 7, 1, 2, row[5])) for batch in shards.add(again)] + list(shards.close())
+    assert [r["text_key"] for batch in spans for r in batch.to_pylist()] == [2]
+
+
 def test_no_rows(empty):
     assert suffixes.without_repeats(empty).count() == 0
 

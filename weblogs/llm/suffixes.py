@@ -175,9 +175,14 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text around every shared anchor; a stretch that its own text repeats is only named, without its bytes."""
+    done: set[int] = set()
     for batch in batches:
         for doc, key, text, shared in zip(*(batch.column(i) for i in range(4))):
-            text, key, rows, seen = text.as_py(), key.as_py(), [], set()
+            key = key.as_py()
+            if key in done:
+                continue
+            done.add(key)
+            text, rows, seen = text.as_py(), [], set()
             anchors, starts, strings = anchored(text)
             wanted = np.isin(anchors, shared.values.to_numpy())
             for anchor, start, count in zip(*(x[wanted].tolist() for x in (anchors, starts, strings))):
@@ -210,8 +215,13 @@ class _Shards:
         self.known: np.ndarray | None = None
         #: Whether the anchor has too many strings, so that the rest of its stretches pass through.
         self.passing = False
+        #: Anchor, text and start of the last stretch.  Repeated rows of a document send each stretch again.
+        self.place: tuple | None = None
 
     def add(self, row: tuple) -> Iterator[pa.RecordBatch]:
+        if row[1] is not None and row[:3] == self.place:
+            return
+        self.place = row[:3]
         goes_on, self.anchor = self.anchor == row[0], row[0]
         if self.passing and (not goes_on or self.size >= self.most_bytes):
             yield from self.close()
