@@ -22,6 +22,19 @@ from weblogs.session import materialize
 
 _FEMALE = r"Mrs\.?|Ms\.?|Miss|Frau|Mme|Madame|Señora|Sra\.?|Г-жа|Госпожа"
 _MALE = r"Mr\.?|Herr|Monsieur|Señor|Sr\.?|Г-н|Господин"
+#: Small words inside names, as in "von der Leyen".
+_PARTICLE = r"(?:von|van|vom|zu|zur|zum|der|den|dem|de|del|la|las|los|du|des|le|da|di|dos|y|e)"
+_COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+#: Ways to write a phone number.  The looser ones come last, so that they take no number that follows.
+_PHONES = (
+    r"(?:\+\d{1,3}[ -]?)?(?:\(\d{2,4}\)[ -]?|\d{2,4}[ -])\d{3,4}[ -]?\d{3,4}",
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}\.)\d{3}[.-]\d{4}",
+    r"(?:\+\d{1,3}[ .-]?(?:\(0\) ?)?\d|0\d)(?:[ .-]\d{2}){4}",
+    r"(?:\+\d{1,3}[ .-]?\d{2,3}|0\d{2,4}|[6-9]\d{2})(?:[ .-]\d{2}){3}",
+    r"(?<![.,])0\d{1,4}[/.]?\d{6,8}",
+    r"\+\d{8,15}",
+    r"\+\d(?:[ ./()-]{0,2}\d){7,14}",
+)
 #: Kinds of entities in the order in which they are tried.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -29,8 +42,8 @@ PATTERNS = {
     "access_key": r"(?<!\w)(?:AKIA|ASIA)[A-Z0-9]{16}(?!\w)",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<![\d-])\d{4}(?:[ -]?\d{4}){3}(?![\d-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ -]?)?(?:\(\d{2,4}\)[ -]?|\d{2,4}[ -])\d{3,4}[ -]?\d{3,4}(?!\w)",
-    "name": rf"(?<!\w)(?:{_FEMALE}|{_MALE})(?: \p{{Lu}}[\p{{L}}'-]+){{1,2}}",
+    "phone": rf"(?<![\w+])(?:{'|'.join(rf'{p}(?!\w)' for p in _PHONES)})",
+    "name": rf"(?<!\w)(?:{_FEMALE}|{_MALE})(?:(?: {_PARTICLE}){{0,3}} \p{{Lu}}(?:[\p{{L}}'-]+|\.))+",
 }
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -86,7 +99,8 @@ def surrogate(secret: str, entity: Column, attempt: Column) -> Column:
     octets = F.concat_ws(".", *(
         (_draw(secret, same, attempt, F.lit(i), 254) + 1).cast("string") for i in range(4)))
     digits = lambda keep: F.concat(part(f"^({keep})"), _number(secret, F.regexp_replace(entity, f"^{keep}", ""), same, attempt))
-    title, names = F.substring_index(entity, " ", 1), F.slice(F.split(entity, " "), 2, 2)
+    parts = F.split(entity, " ")
+    title, names = parts[0], F.slice(parts, F.lit(2), F.size(parts))
     female = title.rlike(f"^(?:{_FEMALE})$")
     of_kind = kind(entity)
     swapped = lambda keep_before, keep_after: F.concat(
@@ -97,9 +111,9 @@ def surrogate(secret: str, entity: Column, attempt: Column) -> Column:
             .when(of_kind == "access_key", swapped("[A-Z]{4}", ""))
             .when(of_kind == "ip", octets)
             .when(of_kind == "card", digits(r"\d"))
-            .when(of_kind == "phone", digits(r"(?:\+\d{1,3}(?=[ -]))?"))
+            .when(of_kind == "phone", digits(f"(?:{_COUNTRY})?"))
             .otherwise(F.concat(title, F.lit(" "), F.array_join(
-                F.transform(names, lambda n: _name(secret, n, female, attempt)), " "))))
+                F.transform(names, lambda n: F.when(n.rlike(r"^\p{Lu}"), _name(secret, n, female, attempt)).otherwise(n)), " "))))
 
 
 def _number(secret: str, text: Column, entity: Column, attempt: Column) -> Column:
