@@ -38,13 +38,15 @@ _PHONES = (
 #: Kinds of entities in the order in which they are tried.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "secret": r"(?i:password|passwd|token|secret|api_key)\s?[=:]\s?[\"']?[\w/+-]{8,}+[\"']?",
+    "secret": r"(?i:password|passwd|token|secret|api_key)\s?[=:]\s?[\"']?(?=[_/+-]*+[A-Za-z0-9])[\w/+-]{8,}+[\"']?",
     "access_key": r"(?<!\w)(?:AKIA|ASIA)[A-Z0-9]{16}(?!\w)",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<![\d-])\d{4}(?:[ -]?\d{4}){3}(?![\d-])",
     "phone": rf"(?<![\w+])(?:{'|'.join(rf'{p}(?!\w)' for p in _PHONES)})",
     "name": rf"(?<!\w)(?:{_FEMALE}|{_MALE})(?:(?: {_PARTICLE}){{0,3}} \p{{Lu}}(?:[\p{{L}}'-]+|\.))+",
 }
+#: Attempts at a surrogate as long as the entity.
+SAME_LENGTH = 4
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 
@@ -75,7 +77,9 @@ def _same_format(secret: str, text: Column, entity: Column, attempt: Column) ->
         return (F.when(char.rlike("[0-9]"), pick("0123456789")).when(char.rlike("[a-z]"), pick("abcdefghijklmnopqrstuvwxyz"))
                 .when(char.rlike("[A-Z]"), pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ")).otherwise(char))
 
-    return F.array_join(F.transform(F.split(text, ""), swap), "")
+    # A short entity may have no free surrogate of its length, so later attempts are longer.
+    more = F.when(attempt >= SAME_LENGTH, F.substring(F.sha2(F.concat_ws("\x1f", F.lit(secret), entity, attempt.cast("string")), 256), 1, 12))
+    return F.concat(F.array_join(F.transform(F.split(text, ""), swap), ""), F.coalesce(more, F.lit("")))
 
 
 def _name(secret: str, part: Column, female: Column, attempt: Column) -> Column:
@@ -157,7 +161,7 @@ def with_surrogates(docs: DataFrame, secret: str) -> DataFrame:
     entities = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
     attempts = docs.select(key.alias("doc"), F.explode(F.array_distinct(entities)).alias("entity")).withColumn(
         "same", _canonical(F.col("entity"))).join(again, "same").groupBy("doc").agg(
-        F.map_from_entries(F.collect_list(F.struct("entity", "attempt"))).alias("attempts"))
+        F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias("attempts"))
     attempts = materialize(attempts, "redrawn-by-document")
 
     rows = docs.select(F.struct(*names).alias("row"), key.alias("doc"), entities.alias("entities")).join(
