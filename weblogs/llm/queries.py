@@ -6,13 +6,15 @@ with production parameters, to the whole table.
 
 from __future__ import annotations
 
+import os
 from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblogs.llm import (
-    decontaminate, mixture, outliers, quality, shards, simhash, suffixes, surrogates, templates, toxicity,
+    alignment, decontaminate, licenses, mixture, outliers, quality, shards, simhash, suffixes, surrogates, templates,
+    toxicity,
 )
 
 SURROGATE_KEY = "spark.weblogs.surrogateKey"
@@ -92,3 +94,23 @@ def statistical_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and whether the quality rules keep it."""
     return outliers.judged(_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document; the variable ``TOKENIZER_DIR`` names their folder."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.aligned(_table(spark, folder, "documents").select("doc_id", "text"), *files).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names or quotes, with the places of the naming phrases."""
+    found = licenses.license_notices(_table(spark, folder, "documents").select("doc_id", "text"))
+    named = F.array_sort(F.array_distinct("places.label"))
+    quoted = F.transform(F.filter("blocks", lambda b: b["best"]), lambda b: b["label"])
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.word").alias("first_word"), F.array_max("places.word").alias("last_word"),
+        F.array_join(named, ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(named, quoted)), ",").alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("blocks.containment"), F.lit(0.0))).alias("score"))
