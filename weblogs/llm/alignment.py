@@ -7,7 +7,7 @@ stands for which, as needed to carry over embeddings or to compare models.
 
 1. Ends that both tokenizers share right before tokens that begin with a space
    cut a text into windows of a word or so.  The same windows come again and
-   again, so what is found in one is remembered under its token ids.
+   again, so the alignment written out for one is remembered under its token ids.
 2. Two linked tokens end at the same byte of a text, so the bytes of one end with
    those of the other.  All such pairs are listed from the vocabularies, and
    links are stored and counted by their number in that list.
@@ -34,8 +34,8 @@ from weblogs.session import materialize
 
 #: How byte-level BPE splits a text before it merges bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Windows that a task remembers, and the most tokens of one.
-MOST_WINDOWS, MOST_TOKENS = 200_000, 32
+#: Windows that a task remembers, and the longest alignment of one.
+MOST_WINDOWS, LONGEST = 100_000, 200
 FOUND = "n_a long, n_b long, n_groups long, groups string, groups_sha256 string, links array<int>"
 
 
@@ -52,7 +52,6 @@ class Vocabulary:
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
         self.sizes = np.array([len(t) for t in tokens])
-        self.lengths = self.sizes.tolist()
         self.spaced = np.array([t.startswith(b" ") for t in tokens])
 
     def ids(self) -> dict[bytes, list[int]]:
@@ -61,9 +60,6 @@ class Vocabulary:
             found.setdefault(token, []).append(number)
         return found
 
-    def spelled(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 class Aligner:
     """A byte-level BPE (a), a piece model (b), and the windows aligned so far."""
@@ -81,8 +77,7 @@ class Aligner:
         self.b = Vocabulary([bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
                              for i, piece in enumerate(map(model.id_to_piece, range(model.vocab_size())))])
         self.pairs = self._pairs()
-        self.numbers = {pair: number.to_bytes(4, "little") for number, pair in enumerate(self.pairs.tolist())}
-        self.windows: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
+        self.windows: dict[tuple[bytes, bytes], str] = {}
 
     def _pairs(self) -> np.ndarray:
         """All pairs of ids of which one token ends with the other, as sorted numbers ``a * size of b + b``."""
@@ -93,50 +88,43 @@ class Aligner:
             found.update(a * many + b for at in range(len(token)) for b in ids_b.get(token[at:], ()))
         return np.array(sorted(found))
 
-    def _aligned(self, a: list[int], b: list[int]) -> tuple[str, bytes]:
-        """The groups and links of a window, whose tokens spell the same bytes."""
-        many, pairs, groups, links, done_a, done_b, ahead, at = len(self.b.tokens), self.numbers, [], [], 0, 0, 0, 0
-        sizes_a, sizes_b = self.a.lengths, self.b.lengths
-        for i, token in enumerate(a, 1):
-            ahead += sizes_a[token]
-            while ahead > 0:
-                last = b[at]
-                ahead -= sizes_b[last]
-                at += 1
-            if not ahead:
-                links.append(pairs[token * many + last])
-                if i - done_a == at - done_b == 1:
-                    groups.append(f"{token}|{last}")
-                else:
-                    groups.append(f"{','.join(map(str, a[done_a:i]))}|{','.join(map(str, b[done_b:at]))}")
-                done_a, done_b = i, at
-        return ";".join(groups), b"".join(links)
-
     def align(self, text: bytes) -> tuple[int, int, str, np.ndarray] | None:
         """Tokens of either kind, groups and links of a text; None if the tokens don't spell it."""
-        plain, spaced = text.decode(errors="replace"), b" " + text
+        plain, many = text.decode(errors="replace"), len(self.b.tokens)
         ids_a, ids_b = self.encode_a(" " + plain), self.encode_b(plain)
-        if not text or self.a.spelled(ids_a) != spaced or self.b.spelled(ids_b) != spaced:
+        # Byte-level tokens spell any valid text; pieces are made from a normalised one.
+        if not text or b"".join(map(self.b.tokens.__getitem__, ids_b)) != b" " + text or "\ufffd" in plain and plain.encode() != text:
             return None
         a, b = np.array(ids_a, np.uint32), np.array(ids_b, np.uint32)
         ends_a, ends_b = np.cumsum(self.a.sizes[a]), np.cumsum(self.b.sizes[b])
-        at_a, at_b = np.flatnonzero(self.a.spaced[a[1:]]), np.flatnonzero(self.b.spaced[b[1:]])
-        shared = np.zeros(len(spaced) + 1, np.int8)
-        shared[ends_a[at_a]] = 1
-        shared[ends_b[at_b]] += 1
-        cuts = [np.r_[0, at[shared[ends[at]] == 2] + 1, len(ids)].tolist() for at, ends, ids in ((at_a, ends_a, a), (at_b, ends_b, b))]
-        bytes_a, bytes_b, (cuts_a, cuts_b) = a.tobytes(), b.tobytes(), cuts
-        windows = [(bytes_a[4 * i:4 * j], bytes_b[4 * k:4 * m])
-                   for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
+        ending = np.zeros(len(text) + 2, np.int8)
+        ending[ends_a] = 1
+        ending[ends_b] += 1
+        last_a, last_b = np.flatnonzero(ending[ends_a] == 2), np.flatnonzero(ending[ends_b] == 2)
+        links = np.searchsorted(self.pairs, a[last_a].astype(np.int64) * many + b[last_b]).astype(np.int32)
+
+        anchors = self.a.spaced[a[last_a[:-1] + 1]] & self.b.spaced[b[last_b[:-1] + 1]]
+        cuts = np.r_[0, np.flatnonzero(anchors) + 1, len(links)]
+        from_a, from_b = np.r_[0, last_a + 1], np.r_[0, last_b + 1]
+        bytes_a, bytes_b, cuts_a, cuts_b = a.tobytes(), b.tobytes(), (4 * from_a[cuts]).tolist(), (4 * from_b[cuts]).tolist()
+        windows = [(bytes_a[i:j], bytes_b[k:m]) for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
         found = list(map(self.windows.get, windows))
+        from_a, from_b, cuts = from_a.tolist(), from_b.tolist(), cuts.tolist()
         for n in [n for n, known in enumerate(found) if known is None]:
-            found[n] = self._aligned(ids_a[cuts_a[n]:cuts_a[n + 1]], ids_b[cuts_b[n]:cuts_b[n + 1]])
+            groups = slice(cuts[n], cuts[n + 1] + 1)
+            found[n] = written(ids_a, from_a[groups], ids_b, from_b[groups])
             if len(self.windows) >= MOST_WINDOWS:
                 self.windows.clear()
-            if cuts_a[n + 1] - cuts_a[n] <= MOST_TOKENS:
+            if len(found[n]) <= LONGEST:
                 self.windows[windows[n]] = found[n]
-        groups, links = zip(*found)
-        return len(a), len(b), ";".join(groups), np.frombuffer(b"".join(links), "<i4")
+        return len(a), len(b), ";".join(found), links
+
+
+def written(a: list[int], from_a: list[int], b: list[int], from_b: list[int]) -> str:
+    """The groups that begin at the given places, up to the last one, as in ``1,2|3;4|5,6``."""
+    return ";".join([
+        f"{a[i]}|{b[k]}" if j - i == m - k == 1 else f"{','.join(map(str, a[i:j]))}|{','.join(map(str, b[k:m]))}"
+        for i, j, k, m in zip(from_a, from_a[1:], from_b, from_b[1:])])
 
 
 @lru_cache(maxsize=1)
