@@ -35,9 +35,9 @@ from weblogs.session import materialize
 
 LENGTH = 100
 GRAM = 16
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 #: Different strings that one task remembers of an anchor, at 101 bytes each.
-MOST_STRINGS = 2_000_000
+MOST_STRINGS = 200_000
 #: Places in a text fit in this many bits; longer texts are anchored piece by piece.
 PLACE_BITS = 22
 PLACE = np.uint64((1 << PLACE_BITS) - 1)
@@ -87,7 +87,9 @@ def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     size = len(data)
     keys = _eight_bytes(np.r_[data, np.zeros(7, np.uint8)], big_endian=True)
     order = np.argsort(keys)
-    new = np.r_[True, np.diff(keys[order]) != 0]
+    keys = keys[order]
+    new = np.r_[True, keys[1:] != keys[:-1]]
+    del keys
     rank = np.zeros(size + 2 * depth, np.int64)
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(1, size + 1), 0))
     reach = 8
