@@ -108,9 +108,10 @@ def without_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUME
     recurring = materialize(recurring_lines(docs, least_documents, least_constant), "recurring-lines")
     key = _document()
     lines = docs.select(key.alias("doc"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("raw"))
-    found = lines.select("doc", "raw", F.xxhash64(_masked(F.col("raw"))).alias("line")).join(
-        recurring, "line", "left_semi").select("doc", F.xxhash64("raw").alias("line"))
-    dropped = materialize(found.distinct().groupBy("doc").agg(F.collect_list("line").alias("dropped")), "dropped-lines")
+    # Only hashes are shuffled, never the lines.
+    found = lines.select("doc", F.xxhash64("raw").alias("raw"), F.xxhash64(_masked(F.col("raw"))).alias("line")).join(
+        recurring, "line", "left_semi")
+    dropped = materialize(found.groupBy("doc").agg(F.collect_set("raw").alias("dropped")), "dropped-lines")
 
     names = [c for c in docs.columns if c != "n_dropped"]
     # One row per affected document has no size bound, so it is never broadcast.
