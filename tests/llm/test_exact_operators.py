@@ -183,3 +183,14 @@ def test_text_statistics_match_plain_counts(spark, odd_rows):
     rows = [(r[0], r[1]) for r in odd_rows] + [(1000 + i, t) for i, t in enumerate(more)]
     got = outliers.text_statistics(spark.createDataFrame(rows, SCHEMA), "doc_id").collect()
     assert Counter(tuple(r) for r in got) == Counter((i, *plain_statistics(t)) for i, t in rows)
+
+
+def test_leaks_are_dropped_row_by_row(spark):
+    """A leaked text without doc_id goes; a clean one that shares its doc_id with a leaked one stays."""
+    item = "what is the name of the longest river that runs through three countries"
+    rows = [(None, "so " + item), (1, item), (1, "a clean text"), (None, None), (2, item.replace("river", "rover"))]
+    benchmark = spark.createDataFrame([(5, item), (6, "another question nobody answered yet")], "item_id long, text string")
+    for size in (100_000, 20):
+        kept = decontaminate.without_leaks(spark.createDataFrame(rows, SCHEMA), benchmark, block_chars=size)
+        assert sorted(map(tuple, kept.collect()), key=str) == [(1, "a clean text"), (None, None)]
+        assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()

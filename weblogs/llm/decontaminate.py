@@ -129,19 +129,39 @@ def leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE,
     texts contain nothing; an item too short to have a budget must occur as it
     is.  Repeated documents return once each, repeated items once per document.
     """
+    return reduce(DataFrame.union, [_search_block(docs, items, error_rate) for items in _blocks(benchmark, block_chars)])
+
+
+def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[tuple[tuple[int, str], ...]]:
+    """The distinct, normalised items in blocks of about ``block_chars`` characters; one empty block if there are none."""
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.trim("text") != "").distinct()
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-total // block_chars) or 1
-    found = []
     for number in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).collect()
-        block = tuple(sorted({(r.item_id, normalized(r.text)) for r in rows if normalized(r.text)},
-                             key=lambda item: (item[0] is None, item)))
-        found.append(_search_block(docs, block, error_rate))
-    return reduce(DataFrame.union, found)
+        yield tuple(sorted({(r.item_id, normalized(r.text)) for r in rows if normalized(r.text)},
+                           key=lambda item: (item[0] is None, item)))
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE,
+                  block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """The rows of ``docs`` in which no test item was found, with their columns as they were.
+
+    Every row is judged by its own text, so it does not matter whether doc_ids are
+    missing or repeated.  Rows are filtered where they are read and never shuffled.
+    """
+    for items in _blocks(benchmark, block_chars):
+        docs = _clean_rows(docs, items, error_rate)
+    return docs
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
-    """The rows of ``docs`` in which no test item was found, with their columns as they were."""
-    tainted = leaks(docs, benchmark, error_rate).select("doc_id").distinct()
-    return docs.join(tainted, "doc_id", "left_anti")
+def _clean_rows(docs: DataFrame, items: tuple[tuple[int, str], ...], error_rate: float) -> DataFrame:
+    shared, at = docs.sparkSession.sparkContext.broadcast(items), docs.columns.index("text")
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = _matcher(shared.value, error_rate)
+        for batch in batches:
+            clean = [next(matcher.search(normalized(text.as_py())), None) is None for text in batch.column(at)]
+            yield batch.filter(pa.array(clean, pa.bool_()))
+
+    return docs.mapInArrow(work, docs.schema)

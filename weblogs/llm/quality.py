@@ -19,7 +19,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weblogs.llm.training import fit, labelled_sample, sigmoid
@@ -85,10 +85,13 @@ class FactorisationMachine:
         fit([self.bias, self.weights, self.factors], len(x), gradients, epochs, batch=32, rate=0.02)
 
 
+def _inputs(metadata: Sequence[str]) -> tuple[Column, Column]:
+    numbers = (F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))) / 10 for c in metadata)
+    return F.col("text").cast("binary").alias("text"), F.array(*numbers).cast("array<double>").alias("metadata")
+
+
 def _rows(docs: DataFrame, metadata: Sequence[str], *more: str) -> DataFrame:
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.array(
-        *(F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))) / 10 for c in metadata)).cast(
-        "array<double>").alias("metadata"), *more)
+    return docs.select("doc_id", *_inputs(metadata), *more)
 
 
 def _metadata(column: Sequence[Sequence[float | None]], width: int) -> np.ndarray:
@@ -158,7 +161,20 @@ def scored(docs: DataFrame, model: FactorisationMachine, metadata: Sequence[str]
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, metadata: Sequence[str] = (), threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that a model trained on ``labels`` scores at ``threshold`` or more, with their columns as they were."""
-    scores = scored(docs, train(docs, labels, metadata), metadata)
-    rejected = scores.where(F.col("score") < threshold).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+    """The rows of ``docs`` that a model trained on ``labels`` scores at ``threshold`` or more, with their columns as they were.
+
+    Every row is judged by its own text, so it does not matter whether doc_ids are
+    missing or repeated.  Rows are filtered where they are read and never shuffled.
+    """
+    shared, width = docs.sparkSession.sparkContext.broadcast(train(docs, labels, metadata)), len(metadata)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE):
+                part = batch.slice(start, SLICE)
+                x = features(part.column(1).to_pylist(), _metadata(part.column(2).to_pylist(), width))
+                good = sigmoid(shared.value.logits(x).astype(np.float64)) >= threshold
+                yield pa.RecordBatch.from_arrays([part.column(0).filter(pa.array(good))], ["row"])
+
+    rows = docs.select(F.struct(*docs.columns).alias("row"), *_inputs(metadata))
+    return rows.mapInArrow(work, f"row {rows.schema['row'].dataType.simpleString()}").select("row.*")
