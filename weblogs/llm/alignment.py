@@ -21,6 +21,7 @@ import json
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -35,7 +36,9 @@ from weblogs.session import materialize
 #: How byte-level BPE splits a text before it merges bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Windows that a task remembers, and the longest alignment of one.
-MOST_WINDOWS, LONGEST = 100_000, 200
+MOST_WINDOWS, LONGEST = 200_000, 200
+#: Texts encoded at once.
+SLICE = 64
 FOUND = "n_a long, n_b long, n_groups long, groups string, groups_sha256 string, links array<int>"
 
 
@@ -88,10 +91,14 @@ class Aligner:
             found.update(a * many + b for at in range(len(token)) for b in ids_b.get(token[at:], ()))
         return np.array(sorted(found))
 
-    def align(self, text: bytes) -> tuple[int, int, str, np.ndarray] | None:
-        """Tokens of either kind, groups and links of a text; None if the tokens don't spell it."""
-        plain, many = text.decode(errors="replace"), len(self.b.tokens)
-        ids_a, ids_b = self.encode_a(" " + plain), self.encode_b(plain)
+    def align(self, texts: list[bytes]) -> list[tuple[int, int, str, np.ndarray] | None]:
+        """Tokens of either kind, groups and links of every text; None where the tokens don't spell it."""
+        plain = [text.decode(errors="replace") for text in texts]
+        return [self._aligned(text, p, self.encode_a(" " + p), b)
+                for text, p, b in zip(texts, plain, self.encode_b(plain, num_threads=1))]
+
+    def _aligned(self, text: bytes, plain: str, ids_a: list[int], ids_b: list[int]) -> tuple[int, int, str, np.ndarray] | None:
+        many = len(self.b.tokens)
         # Byte-level tokens spell any valid text; pieces are made from a normalised one.
         if not text or b"".join(map(self.b.tokens.__getitem__, ids_b)) != b" " + text or "\ufffd" in plain and plain.encode() != text:
             return None
@@ -157,8 +164,8 @@ def aligned(docs: DataFrame, byte_bpe: str, pieces: str, with_groups: bool = Fal
         aligner = _aligner(*files.value)
         for batch in batches:
             found = []
-            for text in batch.column(1):
-                one = aligner.align(text.as_py() or b"")
+            for one in chain.from_iterable(aligner.align([text.as_py() or b"" for text in batch.column(1).slice(start, SLICE)])
+                                           for start in range(0, batch.num_rows, SLICE)):
                 found.append((*one[:2], len(one[3]), one[2] if with_groups else None, sha256(one[2].encode()).hexdigest(), one[3])
                              if one else (0, 0, 0, "" if with_groups else None, "", []))
             columns = zip(*found) if found else [()] * len(kinds)
