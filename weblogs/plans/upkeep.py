@@ -1,8 +1,7 @@
 """Keeping the stored daily tables right: erasing clients, and one current row per visit.
 
-Both jobs rewrite only the days they change.  A day's new rows are staged by
-Spark and swapped in when the write commits, so the old ones can be read
-while it runs.
+Both jobs rewrite only the days they change, and all of a table's days change
+at once: a run that stops on the way leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from weblogs.operators.groups import group_requests, line_key
 from weblogs.plans.common import SUMMARY, Inputs
 from weblogs.plans.loads import checked_polls
 from weblogs.session import materialize, step_folder
-from weblogs.sinks.orc import append_days, empty_days, read_days, replace_days
+from weblogs.sinks.orc import append_days, clear_replaced, read_days, replace_days
 
 
 def erase(spark: SparkSession, tables: dict[str, str], clients: DataFrame) -> DataFrame:
@@ -25,7 +24,9 @@ def erase(spark: SparkSession, tables: dict[str, str], clients: DataFrame) -> Da
     A visit goes with all its rows if one of them has a listed client.  A hit
     goes if one of its rows has a listed client or an erased visit names it,
     since hits can lack their client.  Days without such rows keep their
-    files, and a second run finds nothing to erase.  Returns ``log, date,
+    files, and a second run finds nothing to erase.  What the rewritten days held
+    before is cleared from storage, also after an earlier run that stopped before
+    it came to that.  Returns ``log, date,
     rows_before, rows_erased`` for every day of both tables.
     """
     rows = {log: read_days(spark, path, LOGS[log].wide_schema()) for log, path in tables.items()}
@@ -41,6 +42,8 @@ def erase(spark: SparkSession, tables: dict[str, str], clients: DataFrame) -> Da
 
     # Hits go first: should the run stop in between, the visits that name them are still there for the next one.
     reports = [_erase_keys(spark, tables[log.name], rows[log.name], log, keys) for log, keys in ((HITS, hits), (VISITS, visits))]
+    for log, path in tables.items():
+        clear_replaced(spark, path, LOGS[log].wide_schema())
     return reports[0].unionByName(reports[1])
 
 
@@ -50,10 +53,9 @@ def _erase_keys(spark: SparkSession, table: str, rows: DataFrame, log: Log, keys
         F.count(F.lit(1)).alias("rows_before"), F.count("erased").alias("rows_erased")
     ), f"erased-{log.name}-days")
     days = report.where("rows_erased > 0").collect()
-    kept = [d.date for d in days if d.rows_erased < d.rows_before]
-    if kept:
-        replace_days(rows.where(F.col("date").isin(kept)).join(keys, log.key, "left_anti"), table)
-    empty_days(spark, table, log.wide_schema(), [d.date for d in days if d.rows_erased == d.rows_before])
+    if days:
+        left = rows.where(F.col("date").isin([d.date for d in days])).join(keys, log.key, "left_anti")
+        replace_days(left, table, at_once=True, emptied=[d.date for d in days if d.rows_erased == d.rows_before])
     return report
 
 
@@ -102,8 +104,8 @@ def upsert_latest(
     days = {d.date: d.stays for d in days.where("changes").collect()}
     filled = {d.date for d in current.select("date").distinct().collect()}
     others = stored.where(F.col("date").isin([*(filled | days.keys())])).join(keys, log.key, "left_anti")
-    replace_days(current.unionByName(others), table)
-    empty_days(spark, table, schema, [day for day, stays in days.items() if not stays and day not in filled])
+    emptied = [day for day, stays in days.items() if not stays and day not in filled]
+    replace_days(current.unionByName(others), table, at_once=True, emptied=emptied)
     return read_days(spark, table, schema)
 
 
