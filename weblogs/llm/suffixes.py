@@ -37,7 +37,7 @@ LENGTH = 100
 GRAM = 16
 SHARD_BYTES = 1 << 20
 #: Different strings that one task remembers of an anchor, at 101 bytes each.
-MOST_STRINGS = 200_000
+MOST_STRINGS = 1_000_000
 #: Places in a text fit in this many bits; longer texts are anchored piece by piece.
 PLACE_BITS = 22
 PLACE = np.uint64((1 << PLACE_BITS) - 1)
