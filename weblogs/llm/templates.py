@@ -59,20 +59,33 @@ def _added_up(rows: DataFrame, of: list[str], **sums: str) -> DataFrame:
         name: F.sum(F.when(F.col("again"), 0).otherwise(F.col(count))).over(same) for name, count in sums.items()}).drop("again")
 
 
-def recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, least_constant: float = LEAST_CONSTANT
-                    ) -> DataFrame:
+def _lines(docs: DataFrame) -> DataFrame:
+    """The different lines of every document, as they are (``raw``) and ``masked``, with their leaf; no blank ones."""
+    return docs.select(_document().alias("doc"), F.xxhash64("text").alias("text"),
+                       F.explode(F.array_distinct(F.split("text", "\n"))).alias("raw")).where(
+        F.col("raw").rlike(r"\S")).select("doc", "text", "raw", _masked(F.col("raw")).alias("masked")).withColumn(
+        "leaf", _leaf(F.col("masked")))
+
+
+def hashed_lines(docs: DataFrame) -> DataFrame:
+    """Every document's lines as hashes, stored once for all steps that need no text."""
+    return materialize(_lines(docs).select(
+        "doc", F.xxhash64("raw").alias("raw"), F.xxhash64("masked").alias("line"), "leaf",
+        (_spaces(F.col("masked")) >= SHORT_LINE).alias("long")), "hashed-lines")
+
+
+def recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, least_constant: float = LEAST_CONSTANT,
+                    hashed: DataFrame | None = None) -> DataFrame:
     """Hashes (``line``) of the masked lines whose template is in at least ``least_documents`` documents.
 
     For lines of over ``SHORT_LINE`` tokens, ``LEAST_TEXTS`` different texts are
     enough.  At least the share ``least_constant`` of a template's tokens must be
     constant.  A document counts once, however many of its lines have the template.
     """
-    lines = docs.select(_document().alias("doc"), F.xxhash64("text").alias("text"),
-                        F.explode(F.array_distinct(F.split("text", "\n"))).alias("raw")).where(
-        F.col("raw").rlike(r"\S")).select("doc", "text", _masked(F.col("raw")).alias("masked")).withColumn(
-        "leaf", _leaf(F.col("masked")))
+    lines = _lines(docs).drop("raw")
+    hashed = hashed_lines(docs) if hashed is None else hashed
     least = lambda long: F.when(long, min(LEAST_TEXTS, least_documents)).otherwise(least_documents)
-    leaves = materialize(lines.groupBy("leaf", (_spaces(F.col("masked")) >= SHORT_LINE).alias("long")).agg(
+    leaves = materialize(hashed.groupBy("leaf", "long").agg(
         F.count("*").alias("n")).where(F.col("n") >= least(F.col("long"))).select("leaf"), "recurring-leaves")
     # Documents with the same lines in a leaf form a group.
     groups = lines.join(leaves, "leaf", "left_semi").groupBy("leaf", "text", "doc").agg(
@@ -105,15 +118,13 @@ def without_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUME
     dropped; empty lines are never dropped.  Rows that repeat both doc_id and text
     count as one document.  An input column named n_dropped is replaced.
     """
-    recurring = materialize(recurring_lines(docs, least_documents, least_constant), "recurring-lines")
-    key = _document()
-    lines = docs.select(key.alias("doc"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("raw"))
-    # Only hashes are shuffled, never the lines.
-    found = lines.select("doc", F.xxhash64("raw").alias("raw"), F.xxhash64(_masked(F.col("raw"))).alias("line")).join(
-        recurring, "line", "left_semi")
+    # Lines to drop are looked up by their hashes alone.
+    hashed = hashed_lines(docs)
+    recurring = materialize(recurring_lines(docs, least_documents, least_constant, hashed), "recurring-lines")
+    found = hashed.select("doc", "raw", "line").join(recurring, "line", "left_semi")
     dropped = materialize(found.groupBy("doc").agg(F.collect_set("raw").alias("dropped")), "dropped-lines")
 
-    names = [c for c in docs.columns if c != "n_dropped"]
+    key, names = _document(), [c for c in docs.columns if c != "n_dropped"]
     # One row per affected document has no size bound, so it is never broadcast.
     rows = docs.select(F.struct(*names).alias("row"), key.alias("doc")).join(dropped.hint("merge"), "doc", "left")
     lines = F.split("row.text", "\n")
