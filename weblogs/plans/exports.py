@@ -241,3 +241,59 @@ def export_volume_by_site(spark: SparkSession, folder: str) -> DataFrame:
     """What the export service delivered per site, log and day, to plan its storage quota."""
     inputs = Inputs(spark, folder)
     return delivered_volume(inputs.all_lines(), inputs.requests)
+
+
+#: Bits for what the text of a value can be, with the patterns that the casts alone would not insist on.
+_KINDS = {
+    "bigint": (1, r"^-?[0-9]+\z", "bigint"),
+    "decimal": (2, r"^-?[0-9]+\.[0-9]+\z", "string"),
+    "date": (4, r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "date"),
+    "timestamp": (8, r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z", "timestamp_ntz"),
+}
+_TEXT = 16
+
+
+def _kind(value: F.Column) -> F.Column:
+    """The bit of a value's type; 0 for an empty one."""
+    found = F.when(value == "", 0)
+    for bit, pattern, cast in _KINDS.values():
+        found = found.when(value.rlike(pattern) & value.try_cast(cast).isNotNull(), bit)
+    return found.otherwise(_TEXT)
+
+
+def _type_of(bits: F.Column) -> F.Column:
+    """The one type that holds all values whose bits were put together; null if there are none."""
+    found = F.when(bits == 0, F.lit(None).cast("string")).when(bits == 3, "decimal")
+    for name, (bit, _, _) in _KINDS.items():
+        found = found.when(bits == bit, name)
+    return found.otherwise("string")
+
+
+def field_types(lines: DataFrame) -> DataFrame:
+    """One type for every field of each ``source``, whatever parts name it and in whatever order.
+
+    ``lines`` has source, request_id, part_number, line_no and line; of copies of a
+    line the longest counts.  Line 0 names the fields, and parts without it are left
+    out.  Every value sets a bit for its type, and bits merge by OR, so the result
+    does not depend on how lines are spread over parts.  Returns source, field,
+    type, part_types (what single parts would give) and parts (how many name it).
+    """
+    part = ["source", "request_id", "part_number"]
+    lines = lines.groupBy(*part, "line_no").agg(F.max(F.struct(F.length("line"), "line")).alias("longest")).select(
+        *part, "line_no", F.col("longest.line").alias("line"))
+    fields = lines.where("line_no = 0").select(*part, F.posexplode(F.split(FX.strip_bom("line"), "\t")).alias("place", "name"))
+    values = lines.where("line_no > 0").select(*part, F.posexplode(F.split("line", "\t")).alias("place", "value"))
+    bits = values.groupBy(*part, "place").agg(F.bit_or(_kind(F.col("value"))).alias("bits"))
+    by_part = fields.join(bits, [*part, "place"], "left").groupBy(
+        *part, FX.strip_namespace("name").alias("field")).agg(F.bit_or(F.coalesce("bits", F.lit(0))).alias("bits"))
+    return by_part.groupBy("source", "field").agg(
+        _type_of(F.bit_or("bits")).alias("type"), F.sort_array(F.collect_set(_type_of(F.col("bits")))).alias("part_types"),
+        F.count("*").alias("parts"))
+
+
+def infer_export_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """One type per exported field from the text of all complete parts, and what single parts would give."""
+    inputs = Inputs(spark, folder)
+    lines = inputs.all_lines()
+    complete = check_parts(inputs.manifest, lines).where("status = 'ok'").select("request_id", "part_number")
+    return field_types(lines.join(complete, ["request_id", "part_number"], "left_semi")).withColumnRenamed("source", "log")
