@@ -2,9 +2,12 @@
 
 import json
 
+import pytest
+
 from weblogs.catalog import HITS
 from weblogs.plans.common import PartFiles
 from weblogs.plans.loads import ingest
+from weblogs.sources.parts import tsv_to_parquet
 
 
 def test_load_skips_requests_with_short_parts(spark, tmp_path):
@@ -28,3 +31,15 @@ def test_load_skips_requests_with_short_parts(spark, tmp_path):
     # A date followed by a carriage return is no date, so its row has no day to go to.
     assert [(r.watchID, str(r.date)) for r in rows] == [("70", "2024-03-05")]
     assert [r.request_id for r in spark.read.parquet(skipped).collect()] == [8]
+
+
+def test_conversion_compares_the_headers_of_all_files(spark, tmp_path):
+    folder = tmp_path / "parts"
+    folder.mkdir()
+    (folder / "1.txt").write_text("ym:pv:watchID\tym:pv:title\n1\ta\n", encoding="utf-8-sig")
+    (folder / "2.txt").write_text("ym:pv:watchID\tym:pv:title\n2\t\"b\n")
+    rows = tsv_to_parquet(spark, str(folder), str(tmp_path / "right"))
+    assert sorted(map(tuple, rows.select("watchID", "title").collect())) == [(1, "a"), (2, "\"b")]
+    (folder / "3.txt").write_text("ym:pv:title\tym:pv:watchID\nc\t3\n")
+    with pytest.raises(Exception, match="header"):
+        tsv_to_parquet(spark, str(folder), str(tmp_path / "wrong"))

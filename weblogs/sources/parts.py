@@ -168,10 +168,12 @@ def tsv_to_parquet(spark: SparkSession, src: str, dst: str) -> DataFrame:
 
     Quote marks are ordinary characters; the header of every file is
     skipped; field names lose their log prefix and any byte order mark.
-    Types are inferred once for the whole folder.
+    Types are inferred once for the whole folder.  A file whose header names other
+    fields, or the same in another order, fails the job.
     """
-    df = spark.read.csv(src, sep="\t", header=True, inferSchema=True, quote="\u0000", pathGlobFilter="*.txt",
-                        recursiveFileLookup=True)
+    options = {"sep": "\t", "header": True, "quote": "\u0000", "pathGlobFilter": "*.txt", "recursiveFileLookup": True}
+    inferred = spark.read.csv(src, inferSchema=True, **options).schema
+    df = spark.read.csv(src, schema=inferred, enforceSchema=False, **options)
     names = [c.lstrip("\ufeff") for c in df.columns]
     names = [n.split(":", 2)[-1] if n.startswith("ym:") else n for n in names]
     df.toDF(*names).write.mode("overwrite").parquet(dst)
