@@ -111,6 +111,10 @@ FETCHED = T.StructType(
 )
 
 
+#: A download fails if the service sends nothing for this long; Spark then tries the task again.
+SILENCE_SECONDS = 120
+
+
 class FetchError(RuntimeError):
     """A part could not be downloaded in full."""
 
@@ -126,7 +130,7 @@ def _fetcher(base_url: str, token_variable: str | None, batch_rows: int):
                     req.add_header("Authorization", f"OAuth {token}")
                 got = 0
                 rows: list[tuple] = []
-                with urllib.request.urlopen(req) as reply:
+                with urllib.request.urlopen(req, timeout=SILENCE_SECONDS) as reply:
                     status = getattr(reply, "status", None)
                     if status not in (None, 200):
                         raise FetchError(f"request {part.request_id} part {part.part_number}: reply {status}")
