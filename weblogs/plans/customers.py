@@ -50,18 +50,26 @@ def active_clients_rolling(spark: SparkSession, folder: str) -> DataFrame:
     return rolling_clients(read_days(spark, table, VISITS.wide_schema()))
 
 
+def ordered_visits(visits: DataFrame) -> DataFrame:
+    """``visits`` with their path's number at the client and site in ``purchase``; a missing source reads ``(none)``.
+
+    A path starts after the client's previous purchase.
+    """
+    before = Window.partitionBy("counterID", "clientID").orderBy("dateTime", "visitID").rowsBetween(
+        Window.unboundedPreceding, -1)
+    return visits.withColumns({
+        "purchase": F.coalesce(F.sum(F.col("converts").cast("int")).over(before), F.lit(0)),
+        "source": F.coalesce("source", F.lit("(none)"))})
+
+
 def source_paths(visits: DataFrame) -> DataFrame:
     """Sequences of traffic sources that end in a purchase, per site.
 
     ``visits``: one row per visit with ``counterID, clientID, dateTime,
-    visitID, source, converts``.  A path starts after the client's previous
-    purchase; visits after the last purchase belong to none.
+    visitID, source, converts``.  Visits after a client's last purchase belong to no path.
     """
-    before = Window.partitionBy("counterID", "clientID").orderBy("dateTime", "visitID").rowsBetween(
-        Window.unboundedPreceding, -1)
-    numbered = visits.withColumn("purchase", F.coalesce(F.sum(F.col("converts").cast("int")).over(before), F.lit(0)))
-    steps = F.array_sort(F.collect_list(F.struct("dateTime", "visitID", F.coalesce("source", F.lit("(none)")).alias("source"))))
-    paths = numbered.groupBy("counterID", "clientID", "purchase").agg(
+    steps = F.array_sort(F.collect_list(F.struct("dateTime", "visitID", "source")))
+    paths = ordered_visits(visits).groupBy("counterID", "clientID", "purchase").agg(
         steps.alias("steps"), F.max("converts").alias("converts")
     ).where("converts")
     return paths.groupBy("counterID", F.array_join("steps.source", " > ").alias("path")).agg(
@@ -69,8 +77,8 @@ def source_paths(visits: DataFrame) -> DataFrame:
     )
 
 
-def conversion_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """Which sequences of traffic sources lead visitors to a purchase, per site."""
+def visits_on_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per visit of a known client at a known time, with its source and whether it bought."""
     base = visits_base(spark, folder, ["counterID", "clientID", "dateTime", "lastTrafficSource", "purchaseID"],
                        quoted=["purchaseID"])
     buys = F.coalesce(F.exists("purchaseID", lambda x: F.coalesce(x != "", F.lit(False))), F.lit(False))
@@ -78,7 +86,12 @@ def conversion_paths(spark: SparkSession, folder: str) -> DataFrame:
         F.min("counterID").alias("counterID"), F.min("clientID").alias("clientID"), F.min("dateTime").alias("dateTime"),
         F.min("lastTrafficSource").alias("source"), F.max(buys).alias("converts"),
     )
-    return source_paths(visits.dropna(subset=["counterID", "clientID", "dateTime"]))
+    return visits.dropna(subset=["counterID", "clientID", "dateTime"])
+
+
+def conversion_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sequences of traffic sources lead visitors to a purchase, per site."""
+    return source_paths(visits_on_paths(spark, folder))
 
 
 def product_pairs(items: DataFrame) -> DataFrame:
