@@ -3,11 +3,13 @@
 import json
 
 import pytest
+from pyspark.sql.functions import spark_partition_id
 
 from weblogs.catalog import HITS
 from weblogs.plans.common import PartFiles
-from weblogs.plans.loads import ingest
-from weblogs.sources.parts import tsv_to_parquet
+from weblogs.plans.folders import ingest_folders
+from weblogs.plans.loads import HeaderMismatch, ingest
+from weblogs.sources.parts import read_parts, tsv_to_parquet
 
 
 def test_load_skips_requests_with_short_parts(spark, tmp_path):
@@ -43,3 +45,44 @@ def test_conversion_compares_the_headers_of_all_files(spark, tmp_path):
     (folder / "3.txt").write_text("ym:pv:title\tym:pv:watchID\nc\t3\n")
     with pytest.raises(Exception, match="header"):
         tsv_to_parquet(spark, str(folder), str(tmp_path / "wrong"))
+
+
+def test_lines_of_one_file_are_numbered_by_several_tasks(spark, tmp_path):
+    texts = {part: [f"{part} line {i} {'x' * (i % 40)}" for i in range(300)] for part in (0, 1)}
+    (tmp_path / "7").mkdir()
+    for part, lines in texts.items():
+        (tmp_path / "7" / f"7_{part}.txt").write_text("\n".join(lines) + "\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = read_parts(spark, str(tmp_path), headers=True)
+        got = rows.select("part_number", "line_no", "line", spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert {(r.part_number, r.line_no): r.line for r in got} == {
+        (part, i): line for part, lines in texts.items() for i, line in enumerate(lines)}
+    assert len(got) == 600 and len({r.task for r in got}) > 2
+
+
+def test_folders_load_by_their_manifest(spark, tmp_path):
+    group = HITS.group(1)
+    header = "\ufeff" + group.request_fields.replace(",", "\t")
+
+    def folder(request, listed, texts):
+        (tmp_path / "in" / str(request)).mkdir(parents=True)
+        (tmp_path / "in" / str(request) / "manifest.txt").write_bytes("".join(f"{n}|{size}\r\n" for n, size in listed).encode())
+        for n, text in texts.items():
+            (tmp_path / "in" / str(request) / f"{request}_{n}.txt").write_bytes(text.encode())
+
+    text = f"{header}\n7\t2024-03-04\n"
+    size = len(text.encode())
+    folder(1, [(0, f" {size} "), (1, size)], {0: text, 1: text.replace("\n7", "\n8")})
+    folder(2, [(0, size + 1)], {0: text.replace("\n7", "\n9")})
+    folder(3, [(0, size)], {})
+    folder(4, [(0, "many")], {0: text.replace("\n7", "\n6")})
+    load = lambda: ingest_folders(spark, str(tmp_path / "in"), "hits", str(tmp_path / "hits"), str(tmp_path / "skipped"))
+    assert {r.watchID for r in load().collect()} == {"7", "8"}
+    assert {(r.request_id, r.bad_parts) for r in spark.read.parquet(str(tmp_path / "skipped")).collect()} == {(2, 1), (3, 1), (4, 1)}
+    folder(5, [], {0: "ym:pv:other\n1\n"})
+    with pytest.raises(HeaderMismatch, match="5_0"):
+        load()

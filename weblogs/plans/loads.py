@@ -185,8 +185,12 @@ def ingest(
     range is open on that side.  Returns the loaded rows.
     """
     log = LOGS[log] if isinstance(log, str) else log
+    return load_days(stage_lines(inputs.lines(log.name), checked_polls(inputs, log, skipped_table), log), log, table, start, end)
+
+
+def load_days(staged: DataFrame, log: Log, table: str, start: dt.date | str | None, end: dt.date | str | None) -> DataFrame:
+    """Reassemble the days ``start`` to ``end`` from staged lines, and replace them in ``table``.  Returns their rows."""
     first, last = (F.lit(str(day)).cast("date") for day in (start or "0001-01-01", end or "9999-12-31"))
-    staged = stage_lines(inputs.lines(log.name), checked_polls(inputs, log, skipped_table), log)
     # Only keys with some group row dated inside the range can produce a row
     # inside it, so the reassembly keeps those keys alone.
     in_range = F.expr("CASE WHEN substring_index(substring_index(line, '\t', 2), '\t', -1) "

@@ -2,12 +2,13 @@
 
 A part is a UTF-8 tab-separated text file that starts with a header line and
 is named ``<request_id>_<part_number>.txt``; the parts of one export request
-sit in one folder.
+sit in one folder.  A text manifest beside them may list the parts' sizes.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import sys
 import urllib.request
 from collections.abc import Iterator
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PART_NAME = r"(?:^|/)(\d+)_(\d+)\.txt$"
+PART_FILES = "[0-9]*_[0-9]*.txt"
+#: Lists the parts of a request's folder, one line ``part_number|size`` each.
+MANIFEST = "manifest.txt"
 
 # The download function runs in Python workers; shipping this module by value
 # means executors need nothing installed beyond PySpark.
@@ -29,8 +33,11 @@ class EmptyExport(RuntimeError):
     """An export request folder holds no part file."""
 
 
-def _request_folders(spark: SparkSession, folder: str) -> list[str]:
-    """Request folders under ``folder``, listed through Hadoop so any file system works."""
+def _request_folders(spark: SparkSession, folder: str, partless: bool = False) -> list[str]:
+    """Request folders under ``folder`` that hold parts, listed through Hadoop so any file system works.
+
+    A folder without parts is an error, or left out if there may be ``partless`` ones.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -39,46 +46,64 @@ def _request_folders(spark: SparkSession, folder: str) -> list[str]:
         if status.isDirectory():
             name = status.getPath().getName()
             if not name.startswith(("_", ".")):
-                files = [s for s in fs.listStatus(status.getPath()) if s.getPath().getName().endswith(".txt")]
-                if not files:
+                if any(re.search(PART_NAME, s.getPath().getName()) for s in fs.listStatus(status.getPath())):
+                    out.append(status.getPath().toString())
+                elif not partless:
                     raise EmptyExport(f"export folder {status.getPath()} holds no part file")
-                out.append(status.getPath().toString())
+    if not out:
+        raise EmptyExport(f"no part files under {folder}")
     return out
 
 
-def read_parts(spark: SparkSession, folder: str, headers: bool = False) -> DataFrame:
+def read_parts(spark: SparkSession, folder: str, headers: bool = False, partless: bool = False) -> DataFrame:
     """All data lines of every part file under ``folder``, one folder per request.
 
     Returns ``request_id, part_number, line_no, line`` with ``line_no`` the
     position of the line in its file; the first line of every file is its
     header, returned as line 0 only with ``headers``.  Lines end at newlines alone,
-    so a carriage return stays in its field.  Duplicates across parts stay.  An
-    empty request folder is an error.
+    so a carriage return stays in its field.  Duplicates across parts stay.  A
+    request folder without parts is an error unless there may be ``partless`` ones.
+
+    Large files are read in several splits.  Lines are numbered within their
+    split and moved on by the lines of the splits before it, so no task needs a
+    whole file.
     """
-    folders = _request_folders(spark, folder)
-    if not folders:
-        raise EmptyExport(f"no export folders under {folder}")
-    raw = spark.read.text([f"{f}/*.txt" for f in folders], lineSep="\n").select(
+    raw = spark.read.text([f"{f}/{PART_FILES}" for f in _request_folders(spark, folder, partless)], lineSep="\n").select(
         "value",
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("seq"),
     )
-    # Lines of one file keep their order inside a split, and splits order by
-    # their start offset, so (block, seq) orders every line of a file.
-    w = Window.partitionBy("file").orderBy("block", "seq")
-    numbered = raw.select(
+    splits = raw.groupBy("file", "block").agg(F.min("seq").alias("first"), F.count(F.lit(1)).alias("lines"))
+    before = F.sum("lines").over(Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    splits = splits.select("file", "block", (F.coalesce(before, F.lit(0)) - F.col("first")).alias("shift"))
+    numbered = raw.join(splits, ["file", "block"]).select(
         F.regexp_extract("file", PART_NAME, 1).cast("long").alias("request_id"),
         F.regexp_extract("file", PART_NAME, 2).cast("int").alias("part_number"),
-        (F.row_number().over(w) - 1).cast("int").alias("line_no"),
+        (F.col("seq") + F.col("shift")).cast("int").alias("line_no"),
         F.col("value").alias("line"),
     )
     return numbered if headers else numbered.where(F.col("line_no") > 0)
 
 
-def part_bytes(spark: SparkSession, folder: str) -> DataFrame:
+def read_manifests(spark: SparkSession, folder: str, name: str = MANIFEST) -> DataFrame:
+    """``request_id, part_number, size`` from the text manifests in the request folders.
+
+    Only letters and digits of a size count, so stray spaces and carriage returns
+    don't matter.  What is no number then gives a NULL size, which no part can meet.
+    """
+    lines = spark.read.option("pathGlobFilter", name).option("recursiveFileLookup", True).text(folder).select(
+        F.regexp_extract(F.col("_metadata.file_path"), r"/(\d+)/[^/]*$", 1).cast("long").alias("request_id"),
+        F.split("value", r"\|").alias("fields"))
+    digits = lambda at: F.regexp_replace(F.get("fields", F.lit(at)), "[^a-zA-Z0-9]", "")
+    return lines.where("size(fields) > 1").select(
+        "request_id", digits(0).try_cast("int").alias("part_number"), digits(1).try_cast("long").alias("size")).distinct()
+
+
+def part_bytes(spark: SparkSession, folder: str, partless: bool = False) -> DataFrame:
     """``request_id, part_number, delivered_bytes`` from the sizes of the part files; no content is read."""
-    files = spark.read.format("binaryFile").load([f"{f}/*.txt" for f in _request_folders(spark, folder)])
+    files = spark.read.format("binaryFile").load(
+        [f"{f}/{PART_FILES}" for f in _request_folders(spark, folder, partless)])
     return files.select(
         F.regexp_extract("path", PART_NAME, 1).cast("long").alias("request_id"),
         F.regexp_extract("path", PART_NAME, 2).cast("int").alias("part_number"),
