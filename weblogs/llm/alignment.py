@@ -17,6 +17,7 @@ stands for which, as needed to carry over embeddings or to compare models.
 
 from __future__ import annotations
 
+import gc
 import json
 from collections.abc import Iterator
 from functools import lru_cache
@@ -81,6 +82,7 @@ class Aligner:
                              for i, piece in enumerate(map(model.id_to_piece, range(model.vocab_size())))])
         self.pairs = self._pairs()
         self.windows: dict[tuple[bytes, bytes], str] = {}
+        self.digits = list(map(str, range(max(len(self.a.tokens), len(self.b.tokens)))))
 
     def _pairs(self) -> np.ndarray:
         """All pairs of ids of which one token ends with the other, as sorted numbers ``a * size of b + b``."""
@@ -117,9 +119,10 @@ class Aligner:
         windows = [(bytes_a[i:j], bytes_b[k:m]) for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
         found = list(map(self.windows.get, windows))
         from_a, from_b, cuts = from_a.tolist(), from_b.tolist(), cuts.tolist()
+        digits_a, digits_b = (list(map(self.digits.__getitem__, ids)) for ids in (ids_a, ids_b))
         for n in [n for n, known in enumerate(found) if known is None]:
             groups = slice(cuts[n], cuts[n + 1] + 1)
-            found[n] = written(ids_a, from_a[groups], ids_b, from_b[groups])
+            found[n] = written(digits_a, from_a[groups], digits_b, from_b[groups])
             if len(self.windows) >= MOST_WINDOWS:
                 self.windows.clear()
             if len(found[n]) <= LONGEST:
@@ -127,13 +130,22 @@ class Aligner:
         return len(a), len(b), ";".join(found), links
 
 
-def written(a: list[int], from_a: list[int], b: list[int], from_b: list[int]) -> str:
+def written(a: list[str], from_a: list[int], b: list[str], from_b: list[int]) -> str:
     """The groups that begin at the given places, up to the last one, as in ``1,2|3;4|5,6``."""
     return ";".join([
-        f"{a[i]}|{b[k]}" if j - i == m - k == 1 else f"{','.join(map(str, a[i:j]))}|{','.join(map(str, b[k:m]))}"
+        f"{a[i]}|{b[k]}" if j - i == m - k == 1 else f"{','.join(a[i:j])}|{','.join(b[k:m])}"
         for i, j, k, m in zip(from_a, from_a[1:], from_b, from_b[1:])])
 
 
+def without_collector(function, *values):
+    """Call a function that makes many small objects but no cycles, and so has nothing for the garbage collector to find."""
+    gc.disable()
+    try:
+        return function(*values)
+    finally:
+        gc.enable()
+
+
 @lru_cache(maxsize=1)
 def _aligner(byte_bpe: bytes, pieces: bytes) -> Aligner:
     return Aligner(byte_bpe, pieces)
@@ -164,7 +176,7 @@ def aligned(docs: DataFrame, byte_bpe: str, pieces: str, with_groups: bool = Fal
         aligner = _aligner(*files.value)
         for batch in batches:
             found = []
-            for one in chain.from_iterable(aligner.align([text.as_py() or b"" for text in batch.column(1).slice(start, SLICE)])
+            for one in chain.from_iterable(without_collector(aligner.align, [text.as_py() or b"" for text in batch.column(1).slice(start, SLICE)])
                                            for start in range(0, batch.num_rows, SLICE)):
                 found.append((*one[:2], len(one[3]), one[2] if with_groups else None, sha256(one[2].encode()).hexdigest(), one[3])
                              if one else (0, 0, 0, "" if with_groups else None, "", []))
