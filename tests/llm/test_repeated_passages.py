@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from weblogs.llm import suffixes
@@ -99,3 +100,23 @@ def test_equal_strings_meet_at_every_width():
                         hashes.setdefault(stretch[at:at + LENGTH], set()).add(key)
                 assert covered == strings
         assert all(len(keys) == 1 for keys in hashes.values())
+
+
+def test_a_task_sends_a_common_passage_once():
+    """Many documents quote one passage; the task that holds its anchors must not get all of them."""
+    rng = random.Random(7)
+    text = lambda n: bytes(rng.choice(b"abcdefgh") for _ in range(n))
+    passage = text(400)
+    texts = [text(120) + passage + text(120) for _ in range(50)]
+    anchors = suffixes.anchored(passage)[0].tolist()
+
+    def sent(docs):
+        batch = pa.RecordBatch.from_arrays(
+            [pa.array(docs), pa.array(range(50)), pa.array(texts), pa.array([anchors] * 50)], ["doc_id", "text_key", "text", "anchors"])
+        rows = [r["stretch"] for b in suffixes._stretches(iter([batch])) for r in b.to_pylist()]
+        return Counter(s for s in rows if s and s in passage)
+
+    once = sent(range(50))
+    assert once and set(once.values()) == {1}
+    # In descending order each text holds the earliest place so far, so all of them are needed.
+    assert max(sent(range(50, 0, -1)).values()) == 50
