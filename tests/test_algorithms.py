@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import numpy as np
+import pytest
 
 from weblogs.plans.graphs import connected_clients, page_rank
 from weblogs.plans.joint_reports import sessions
@@ -72,3 +73,20 @@ def test_page_rank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
     for p in names:
         assert abs(got[p] - r[ix[p]]) < 1e-9
+
+
+def test_page_rank_rounds_carry_no_paths(spark, monkeypatch):
+    """Every round writes all pages, so a page's path must be written before the rounds only."""
+    edges = spark.createDataFrame(
+        [(1, "/a", "/b", 1.0), (1, "/b", "/a", 1.0), (2, "/a", "/b", 3.0), (1, None, "/c", 1.0)],
+        "counterID long, src string, dst string, weight double")
+    stored, checkpoint = [], type(edges).checkpoint
+
+    def noted(df, *args):
+        stored.append([f.name for f in df.schema if f.dataType.typeName() == "string"])
+        return checkpoint(df, *args)
+
+    monkeypatch.setattr(type(edges), "checkpoint", noted)
+    ranks = {(r.counterID, r.path): r.rank for r in page_rank(edges).collect()}
+    assert ranks == pytest.approx({(1, "/a"): 0.5, (1, "/b"): 0.5, (2, "/a"): 1 / 2.85, (2, "/b"): 1.85 / 2.85})
+    assert len(stored) > 4 and not any(stored[2:])

@@ -59,28 +59,32 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> Da
     the rank held by nodes without out-edges.  Iterates from the uniform
     vector until every site's total absolute change is below ``tol``.
     """
-    edges = edges.groupBy("counterID", "src", "dst").agg(F.sum("weight").alias("weight"))
+    edges = edges.where("counterID IS NOT NULL AND src IS NOT NULL")
+    edges = edges.groupBy("counterID", "src", "dst").agg(F.sum("weight").alias("weight")).checkpoint()
     out_w = edges.groupBy("counterID", "src").agg(F.sum("weight").alias("out"))
-    edges = edges.join(out_w, ["counterID", "src"]).select(
-        "counterID", "src", "dst", (F.col("weight") / F.col("out")).alias("share")
-    ).checkpoint()
     nodes = edges.select("counterID", F.col("src").alias("path")).unionByName(
         edges.select("counterID", F.col("dst").alias("path"))
     ).distinct()
+    sources = out_w.select("counterID", F.col("src").alias("path"), "out")
+    # Rounds know pages by number: paths are long, and every round writes and shuffles all pages and moves.
+    nodes = nodes.join(sources, ["counterID", "path"], "left").select(
+        F.monotonically_increasing_id().alias("id"), "counterID", "path", "out"
+    ).checkpoint()
     sizes = nodes.groupBy("counterID").agg(F.count(F.lit(1)).alias("n"))
-    sources = out_w.select("counterID", F.col("src").alias("path"), F.lit(True).alias("has_out"))
-    nodes = nodes.join(sizes, "counterID").join(sources, ["counterID", "path"], "left").select(
-        "counterID", "path", "n", F.coalesce("has_out", F.lit(False)).alias("has_out")
+    source = nodes.select("counterID", F.col("path").alias("src"), F.col("id").alias("src_id"), "out")
+    target = nodes.select("counterID", F.col("path").alias("dst"), F.col("id").alias("dst_id"))
+    moves = edges.join(source, ["counterID", "src"]).join(target, ["counterID", "dst"]).select(
+        "src_id", "dst_id", (F.col("weight") / F.col("out")).alias("share")
+    ).checkpoint()
+    ranks = nodes.join(sizes, "counterID").select(
+        "id", "counterID", "n", F.col("out").isNotNull().alias("has_out"), (F.lit(1.0) / F.col("n")).alias("rank")
     ).checkpoint()
-    ranks = nodes.select("counterID", "path", "n", "has_out", (F.lit(1.0) / F.col("n")).alias("rank")).checkpoint()
     while True:
-        contrib = edges.join(ranks.select("counterID", F.col("path").alias("src"), "rank"), ["counterID", "src"])
-        contrib = contrib.groupBy("counterID", F.col("dst").alias("path")).agg(
-            F.sum(F.col("rank") * F.col("share")).alias("inflow")
-        )
+        contrib = moves.join(ranks.select(F.col("id").alias("src_id"), "rank"), "src_id")
+        contrib = contrib.groupBy(F.col("dst_id").alias("id")).agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
         dangling = ranks.where(~F.col("has_out")).groupBy("counterID").agg(F.sum("rank").alias("dangling"))
-        new = ranks.join(contrib, ["counterID", "path"], "left").join(dangling, "counterID", "left").select(
-            "counterID", "path", "n", "has_out", F.col("rank").alias("old"),
+        new = ranks.join(contrib, "id", "left").join(dangling, "counterID", "left").select(
+            "id", "counterID", "n", "has_out", F.col("rank").alias("old"),
             (
                 F.lit(1 - damping) / F.col("n")
                 + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.coalesce("dangling", F.lit(0.0)) / F.col("n"))
@@ -92,7 +96,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> Da
         ranks = new.drop("old")
         if worst is None or worst < tol:
             break
-    return ranks.select("counterID", "path", "rank")
+    return nodes.select("id", "counterID", "path").join(ranks.select("id", "rank"), "id").select("counterID", "path", "rank")
 
 
 def page_rank_site_graph(spark: SparkSession, folder: str) -> DataFrame:
