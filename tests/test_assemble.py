@@ -115,3 +115,15 @@ def test_joins_and_collected_versions_agree_on_delivered_lines(spark, small_dir,
         joined = materialize(mode(staged, log), "joined")
         assert collected.count() == joined.count() > 0
         assert collected.exceptAll(joined).isEmpty()
+
+
+def test_rows_are_dealt_out_as_texts_and_equal_values_give_one_row(spark):
+    # Dates of later groups, and texts that stand for the same value, make no rows of their own.
+    staged = deliver(spark, [(1, "1", "a"), (2, "1", "b"), (2, "1", "b", "2024-03-09"), (2, "1", "b", "no date")])
+    number = HITS.group(1).names.index("pageViewID")
+    texts = spark.createDataFrame([("\t".join(["2", DAY, *[""] * (number - 2), text]),) for text in ("7", " 7", "07", "x", "y")], "line string")
+    staged = staged.unionByName(texts.selectExpr("'2' AS watchID", "1 AS group_no", "line"))
+    seen = []
+    out = assemble_merged(staged, HITS, arrange=lambda rows: seen.append(rows.dtypes) or rows)
+    assert seen == [[("watchID", "string"), ("date", "date"), *[(f"__{n}", "string") for n in HITS.numbers]]]
+    assert sorted(((r.watchID, r.pageViewID) for r in out.collect()), key=str) == [("1", None), ("2", 7), ("2", None)]
