@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from weblogs.catalog import HITS, LOGS
 from weblogs.operators import assemble
@@ -127,3 +128,14 @@ def test_rows_are_dealt_out_as_texts_and_equal_values_give_one_row(spark):
     out = assemble_merged(staged, HITS, arrange=lambda rows: seen.append(rows.dtypes) or rows)
     assert seen == [[("watchID", "string"), ("date", "date"), *[(f"__{n}", "string") for n in HITS.numbers]]]
     assert sorted(((r.watchID, r.pageViewID) for r in out.collect()), key=str) == [("1", None), ("2", 7), ("2", None)]
+
+
+def test_short_and_long_lines_are_one_version(spark):
+    """Missing last fields are empty ones, and fields beyond the last are ignored."""
+    full = line(1, "k", "a")
+    lines = [full, full.rstrip("\t"), full + "\textra", "only", "dated\t" + DAY]
+    staged = spark.createDataFrame([(x.split("\t")[0], 1, x) for x in lines], "watchID string, group_no int, line string")
+    for columns in (None, ["title"]):
+        rows = assemble_merged(staged, HITS, columns).select("watchID", F.col("date").cast("string"), "title").collect()
+        assert sorted(map(tuple, rows)) == [("dated", DAY, None), ("k", DAY, "a"), ("only", None, None)]
+    assert assemble_anchored(staged, HITS).count() == 3
