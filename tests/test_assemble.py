@@ -139,3 +139,12 @@ def test_short_and_long_lines_are_one_version(spark):
         rows = assemble_merged(staged, HITS, columns).select("watchID", F.col("date").cast("string"), "title").collect()
         assert sorted(map(tuple, rows)) == [("dated", DAY, None), ("k", DAY, "a"), ("only", None, None)]
     assert assemble_anchored(staged, HITS).count() == 3
+
+
+def test_wide_rows_are_not_typed_in_one_long_method(spark):
+    """Steps that Spark fuses have a star in its plan; the JVM would only interpret so long a method."""
+    rows = assemble_merged(deliver(spark, [(1, "k", "a")]), HITS)
+    assert len(rows.collect()) == 1
+    plan = rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    typing = [step for step in plan.splitlines() if "Project [" in step and "transform(" in step and "more fields]" in step]
+    assert typing and not any("*(" in step.split("Project [")[0] for step in typing)
