@@ -1,8 +1,8 @@
 """Data quality of the typed groups: orphans, conflicting versions, failed casts, row counts.
 
-All of these start from the same staged lines as the reassembly (one shuffle
-by key), so per-key work such as anti-joins against the anchor group and
-per-key version counts needs no further exchange.
+Most of these start from the same staged lines as the reassembly.  Most keys have
+equal lines only in a group, so versions are told apart by hashes of the lines
+first, and only the lines of keys that have different ones are typed and compared.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from weblogs.catalog import LOGS, Log
 from weblogs.functions import fields as FX
 from weblogs.operators.assemble import assemble_merged, group_versions, stage_lines
-from weblogs.operators.groups import field_sql, group_lines, line_key
+from weblogs.operators.groups import LINE_DATE, field_sql, group_lines, line_key
 from weblogs.plans.common import Inputs
+from weblogs.session import materialize
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -57,13 +58,31 @@ def orphan_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     return out.where((F.col("orphan_keys") > 0) | (F.col("missing_keys") > 0))
 
 
+def line_kinds(staged: DataFrame, log: Log) -> DataFrame:
+    """Per key and group: ``differ``, whether it has different lines, and the ``date`` of one of them.
+
+    Lines are compared by two hashes of 64 bits each, so that no text is moved.
+    """
+    hashes = {"a": F.xxhash64("line"), "b": F.xxhash64(F.lit(1), "line")}
+    lines = staged.select(log.key, "group_no", F.expr(FX.sql_convert(LINE_DATE, "date")).alias("date"),
+                          *[h.alias(name) for name, h in hashes.items()])
+    differ = reduce(lambda x, y: x | y, [F.min(name) != F.max(name) for name in hashes])
+    return lines.groupBy(log.key, "group_no").agg(differ.alias("differ"), F.min("date").alias("date"))
+
+
+def differing_lines(staged: DataFrame, log: Log) -> DataFrame:
+    """The staged lines of the keys and groups that have different lines; stored."""
+    keys = materialize(line_kinds(staged, log).where("differ").select(log.key, "group_no"), f"differing-keys-{log.name}")
+    return materialize(staged.join(keys, [log.key, "group_no"], "left_semi"), f"differing-lines-{log.name}")
+
+
 def conflicts(staged: DataFrame, log: Log) -> DataFrame:
     """Keys with two or more distinct versions within a group, and the differing columns.
 
     A column differs when its values are not all equal across the versions,
     NULL counting as a value; min/max and null counts decide it in one pass.
     """
-    frames = []
+    frames, staged = [], differing_lines(staged, log)
     for g in log.groups:
         versions = group_versions(staged, log, g.number)
         cols = ["date", *g.payload_names]
