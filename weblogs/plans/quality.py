@@ -141,7 +141,7 @@ def field_cast_failures(spark: SparkSession, folder: str) -> DataFrame:
 def row_counts(lines: DataFrame, requests: DataFrame, log: Log) -> DataFrame:
     """Rows per stage (delivered, typed, distinct, assembled), group and date of one log."""
     tagged = group_lines(lines, requests, log)
-    date = F.expr(FX.sql_convert(f"nullif(get(split(line, '\\t', -1), 1), '')", "date"))
+    date = F.expr(FX.sql_convert(LINE_DATE, "date"))
     early = tagged.groupBy("group_no", date.alias("date")).agg(
         F.count(F.lit(1)).alias("delivered"), F.count(line_key()).alias("typed")
     )
@@ -153,11 +153,11 @@ def row_counts(lines: DataFrame, requests: DataFrame, log: Log) -> DataFrame:
         )).alias("s"),
     ).select(F.col("s.stage").alias("stage"), "group_no", "date", F.col("s.rows").alias("rows"))
     staged = stage_lines(lines, requests, log)
-    distinct = _union([
-        group_versions(staged, log, g.number).groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit("distinct").alias("stage"), F.lit(g.number).alias("group_no"), "date", "rows")
-        for g in log.groups
-    ])
+    differing = differing_lines(staged, log)
+    versions = line_kinds(staged, log).where("NOT differ").select("group_no", "date")
+    for g in log.groups:
+        versions = versions.unionByName(group_versions(differing, log, g.number).select(F.lit(g.number).alias("group_no"), "date"))
+    distinct = versions.groupBy("group_no", "date").agg(F.count(F.lit(1)).alias("rows")).withColumn("stage", F.lit("distinct"))
     assembled = assemble_merged(staged, log).groupBy("date").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("assembled").alias("stage"), F.lit(None).cast("int").alias("group_no"), "date", "rows"
     )
