@@ -89,6 +89,12 @@ def test_one_scan_and_one_exchange_for_all_groups(spark):
     assert plan.count("Exchange hashpartitioning(watchID") == plan.count("Exchange") == 1
 
 
+def test_lines_are_collected_only_after_the_exchange(spark):
+    plan = assemble_merged(deliver(spark, FIXTURE), HITS)._jdf.queryExecution().executedPlan().toString()
+    # A plan lists its last step first.
+    assert 0 < plan.rindex("partial_collect_set") < plan.index("Exchange hashpartitioning(watchID")
+
+
 def test_a_few_columns_keep_every_key(spark):
     out = assemble_merged(deliver(spark, FIXTURE), HITS, ["title"])
     assert {(r.watchID, r.title) for r in out.collect()} == {
