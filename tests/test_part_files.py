@@ -64,6 +64,21 @@ def test_lines_of_one_file_are_numbered_by_several_tasks(spark, tmp_path):
     assert len(got) == 600 and len({r.task for r in got}) > 2
 
 
+def test_lines_are_numbered_where_they_are_read(spark, tmp_path):
+    for request in (7, 8):
+        (tmp_path / str(request)).mkdir()
+        (tmp_path / str(request) / f"{request}_0.txt").write_text(f"header\n{request}\n")
+    rows = read_parts(spark, str(tmp_path))
+    assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.line for r in rows.collect()) == ["7", "8"]
+    (tmp_path / "9_0.txt").write_text("header\nin no request's folder\n")
+    (tmp_path / "7" / "older").mkdir()
+    (tmp_path / "7" / "older" / "7_1.txt").write_text("header\nbelow a request's folder\n")
+    assert sorted(r.line for r in read_parts(spark, str(tmp_path)).collect()) == ["7", "8"]
+    (tmp_path / "9_0.txt").rename(tmp_path / "8" / "8_1.txt")
+    assert sorted(r.line for r in read_parts(spark, str(tmp_path)).collect()) == ["7", "8", "in no request's folder"]
+
+
 def test_folders_load_by_their_manifest(spark, tmp_path):
     group = HITS.group(1)
     header = "\ufeff" + group.request_fields.replace(",", "\t")

@@ -33,14 +33,17 @@ class EmptyExport(RuntimeError):
     """An export request folder holds no part file."""
 
 
-def _request_folders(spark: SparkSession, folder: str, partless: bool = False) -> list[str]:
-    """Request folders under ``folder`` that hold parts, listed through Hadoop so any file system works.
+def _part_folders(spark: SparkSession, folder: str, partless: bool = False) -> list[str]:
+    """Where Spark finds the parts under ``folder``, looked up through Hadoop so any file system works.
 
-    A folder without parts is an error, or left out if there may be ``partless`` ones.
+    That is one pattern for all request folders, whose files Spark then lists in
+    parallel.  A folder without parts is an error, unless there may be ``partless`` ones.
     """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    # Parts beside the request folders belong to none, so the pattern must not find them.
+    alone = not fs.globStatus(jvm.org.apache.hadoop.fs.Path(path, PART_FILES))
     out = []
     for status in fs.listStatus(path):
         if status.isDirectory():
@@ -48,11 +51,13 @@ def _request_folders(spark: SparkSession, folder: str, partless: bool = False) -
             if not name.startswith(("_", ".")):
                 if any(re.search(PART_NAME, s.getPath().getName()) for s in fs.listStatus(status.getPath())):
                     out.append(status.getPath().toString())
+                    if alone and partless:
+                        break
                 elif not partless:
                     raise EmptyExport(f"export folder {status.getPath()} holds no part file")
     if not out:
         raise EmptyExport(f"no part files under {folder}")
-    return out
+    return [f"{folder.rstrip('/')}/[!_.]*"] if alone else out
 
 
 def read_parts(spark: SparkSession, folder: str, headers: bool = False, partless: bool = False) -> DataFrame:
@@ -68,7 +73,7 @@ def read_parts(spark: SparkSession, folder: str, headers: bool = False, partless
     split and moved on by the lines of the splits before it, so no task needs a
     whole file.
     """
-    raw = spark.read.text([f"{f}/{PART_FILES}" for f in _request_folders(spark, folder, partless)], lineSep="\n").select(
+    raw = spark.read.text(_part_folders(spark, folder, partless), lineSep="\n", pathGlobFilter=PART_FILES).select(
         "value",
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -77,7 +82,8 @@ def read_parts(spark: SparkSession, folder: str, headers: bool = False, partless
     splits = raw.groupBy("file", "block").agg(F.min("seq").alias("first"), F.count(F.lit(1)).alias("lines"))
     before = F.sum("lines").over(Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
     splits = splits.select("file", "block", (F.coalesce(before, F.lit(0)) - F.col("first")).alias("shift"))
-    numbered = raw.join(splits, ["file", "block"]).select(
+    # One row per split goes to the lines, which stay where they are.
+    numbered = raw.join(F.broadcast(splits), ["file", "block"]).select(
         F.regexp_extract("file", PART_NAME, 1).cast("long").alias("request_id"),
         F.regexp_extract("file", PART_NAME, 2).cast("int").alias("part_number"),
         (F.col("seq") + F.col("shift")).cast("int").alias("line_no"),
@@ -102,8 +108,7 @@ def read_manifests(spark: SparkSession, folder: str, name: str = MANIFEST) -> Da
 
 def part_bytes(spark: SparkSession, folder: str, partless: bool = False) -> DataFrame:
     """``request_id, part_number, delivered_bytes`` from the sizes of the part files; no content is read."""
-    files = spark.read.format("binaryFile").load(
-        [f"{f}/{PART_FILES}" for f in _request_folders(spark, folder, partless)])
+    files = spark.read.format("binaryFile").option("pathGlobFilter", PART_FILES).load(_part_folders(spark, folder, partless))
     return files.select(
         F.regexp_extract("path", PART_NAME, 1).cast("long").alias("request_id"),
         F.regexp_extract("path", PART_NAME, 2).cast("int").alias("part_number"),
